@@ -175,4 +175,15 @@ FROM ({CLASSIFIED_SQL}) WHERE reject_reason IS NOT NULL
 
 def with_facts(sql: str) -> str:
     """Prefix reference SQL with the fact table as a ``facts`` common table expression."""
+    body = sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH facts AS ({RECHARGE_FACTS_SQL}),\n{body[5:]}"
     return f"WITH facts AS ({RECHARGE_FACTS_SQL})\n{sql}"
+
+
+# The fact table with exactly its published columns.
+FACT_TABLE_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, day, hour, minute, province_code, request_ts,
+       total, succ, money, cost_ms
+FROM ({RECHARGE_FACTS_SQL})
+"""
