@@ -19,12 +19,13 @@ FACT_COLUMNS = [*LOG_KEY, "day", "hour", "minute", "province_code", "request_ts"
                 "total", "succ", "money", "cost_ms"]
 
 
-def fact_columns(success_code: str = SUCCESS_CODE, extra: list[str] | None = None) -> list:
+def fact_columns(success_code: str = SUCCESS_CODE, extra: list[str] | None = None,
+                 with_key: bool = True) -> list:
     """Projection from a classified record to its fact row (map-side expressions only)."""
     succ = is_success("bussinessRst", success_code)
     request_ts = request_time("requestId")
     return [
-        *[F.col(c) for c in LOG_KEY],
+        *[F.col(c) for c in (LOG_KEY if with_key else [])],
         day_bucket("requestId").alias("day"),
         hour_bucket("requestId").alias("hour"),
         minute_bucket("requestId").alias("minute"),
