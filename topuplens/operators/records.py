@@ -31,10 +31,14 @@ STATUS_FACT, STATUS_REJECT, STATUS_OTHER = "fact", "reject", "other"
 def distinct_records(log: DataFrame) -> DataFrame:
     """Keep one row per (topic, kafka_partition, kafka_offset).
 
-    Rows sharing the key are copies of one landed record, so the kept copy
-    does not matter. Payloads resent at another offset are other records.
+    Rows sharing the key are whole copies of one landed record, and every
+    derived column is a function of the row, so whole-row ``distinct`` keeps
+    one row per key. It plans as a hash aggregate on the narrow projected row
+    (``dropDuplicates`` on the key would keep ``first()`` of text columns,
+    which forces a sort-based aggregate). Payloads resent at another offset
+    are other records and stay.
     """
-    return log.dropDuplicates(LOG_KEY)
+    return log.distinct()
 
 
 def with_payload(log: DataFrame, value: str = "value") -> DataFrame:

@@ -19,7 +19,7 @@ from topuplens.operators.kpis import (
     MONEY_TOTAL_TYPE, daily_kpis, hourly_kpis, minute_kpis, named_province_successes,
     province_kpis,
 )
-from topuplens.operators.records import rejected_records
+from topuplens.operators.records import STATUS_REJECT, classify, distinct_records
 from topuplens.sources.tables import LOG_KEY, read_log, read_map_selection
 
 MINUTES_PER_DAY = 1440
@@ -135,10 +135,9 @@ def failure_code_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     log = read_log(spark, root, [*LOG_KEY, "kafka_ts", "value"])
-    rejects = rejected_records(log.select(*LOG_KEY, "value"))
-    # Arrival time comes from the landed record; join back on the record key.
-    stamped = rejects.join(log.select(*LOG_KEY, "kafka_ts").dropDuplicates(LOG_KEY), LOG_KEY)
-    return stamped.groupBy(arrival_day("kafka_ts").alias("arrival_day"), "reject_reason") \
+    tagged = classify(log).filter(F.col("status") == STATUS_REJECT)
+    rejects = distinct_records(tagged.select(*LOG_KEY, "kafka_ts", "reject_reason"))
+    return rejects.groupBy(arrival_day("kafka_ts").alias("arrival_day"), "reject_reason") \
         .agg(F.count(F.lit(1)).cast("bigint").alias("rejects"))
 
 
