@@ -21,21 +21,20 @@ FACT_COLUMNS = [*LOG_KEY, "day", "hour", "minute", "province_code", "request_ts"
 
 def fact_columns(success_code: str = SUCCESS_CODE, extra: list[str] | None = None,
                  with_key: bool = True) -> list:
-    """Projection from a classified record to its fact row (map-side expressions only)."""
+    """Projection from a classified record (see ``classify``) to its fact row."""
     succ = is_success("bussinessRst", success_code)
-    request_ts = request_time("requestId")
     return [
         *[F.col(c) for c in (LOG_KEY if with_key else [])],
         day_bucket("requestId").alias("day"),
         hour_bucket("requestId").alias("hour"),
         minute_bucket("requestId").alias("minute"),
         F.col("provinceCode").alias("province_code"),
-        request_ts.alias("request_ts"),
+        F.col("request_ts"),
         F.lit(1).cast("bigint").alias("total"),
         succ.cast("bigint").alias("succ"),
-        F.when(succ, fee_amount("chargefee"))
+        F.when(succ, F.col("fee"))
          .otherwise(F.lit(0).cast(AMOUNT_TYPE)).cast(AMOUNT_TYPE).alias("money"),
-        F.when(succ, latency_ms(request_ts, notify_time("receiveNotifyTime")))
+        F.when(succ, latency_ms("request_ts", "notify_ts"))
          .otherwise(F.lit(0)).cast("bigint").alias("cost_ms"),
         *[F.col(c) for c in (extra or [])],
     ]

@@ -41,10 +41,22 @@ def distinct_records(log: DataFrame) -> DataFrame:
     return log.distinct()
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """Pin the columns of ``df`` so that later filters read them instead of recomputing them.
+
+    Catalyst pushes a filter below a projection by substituting the projected
+    expressions into the predicate; for JSON decoding and time parsing that
+    would evaluate them again per row (the filter does not share common
+    subexpressions with the projection). A filter cannot move below a
+    generator, so each row passes through a one-element ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 def with_payload(log: DataFrame, value: str = "value") -> DataFrame:
     """Add ``corrupt`` and the six message fields (as text) to each record."""
-    decoded = decode_payload(value)
-    return log.withColumn("_msg", decoded).select(
+    decoded = evaluated_once(log.withColumn("_msg", decode_payload(value)))
+    return decoded.select(
         *[c for c in log.columns], F.col("_msg.corrupt").alias("corrupt"),
         *[F.col(f"_msg.{name}").alias(name) for name in LOG_FIELDS])
 
@@ -64,33 +76,44 @@ def is_success(result: Column | str = "bussinessRst", code: str = SUCCESS_CODE)
 def reject_reason(service: str = NOTIFY_SERVICE, success_code: str = SUCCESS_CODE) -> Column:
     """First reason, in ``REJECT_REASONS`` order, that the record cannot be counted.
 
-    Bad JSON and a missing service are checked for every record; the other
-    checks apply only to notifications. Other services get no reason.
+    Expects the parsed columns ``fee``, ``request_ts`` and ``notify_ts`` (see
+    :func:`with_parsed`). Bad JSON and a missing service are checked for every
+    record; the other checks apply only to notifications. Other services get
+    no reason.
     """
     fee_blank = fee_is_blank("chargefee")
-    bad_fee = ((~fee_blank) & fee_amount("chargefee").isNull()) | \
+    bad_fee = ((~fee_blank) & F.col("fee").isNull()) | \
         (is_success("bussinessRst", success_code) & fee_blank)
     return (F.when(F.col("corrupt"), "bad_json")
             .when(F.col("serviceName").isNull(), "missing_service")
             .when(~is_notification("serviceName", service), F.lit(None))
             .when(bad_fee, "bad_fee")
-            .when(request_time("requestId").isNull(), "bad_request_id")
-            .when(notify_time("receiveNotifyTime").isNull(), "bad_notify_time")
+            .when(F.col("request_ts").isNull(), "bad_request_id")
+            .when(F.col("notify_ts").isNull(), "bad_notify_time")
             .when(F.col("bussinessRst").isNull(), "missing_result")
             .when(F.col("provinceCode").isNull(), "missing_province"))
 
 
+def with_parsed(decoded: DataFrame) -> DataFrame:
+    """Parse the amount and both times once per record, for every later use."""
+    return decoded.select(
+        "*", fee_amount("chargefee").alias("fee"),
+        request_time("requestId").alias("request_ts"),
+        notify_time("receiveNotifyTime").alias("notify_ts"))
+
+
 def classify(log: DataFrame, service: str = NOTIFY_SERVICE,
              success_code: str = SUCCESS_CODE) -> DataFrame:
     """Decode every record and tag it ``fact``, ``reject`` (with reason) or ``other``."""
-    decoded = with_payload(log)
+    parsed = with_parsed(with_payload(log))
     reason = reject_reason(service, success_code)
-    return (decoded
-            .withColumn("reject_reason", reason)
-            .withColumn("status",
-                        F.when(F.col("reject_reason").isNotNull(), STATUS_REJECT)
-                        .when(is_notification("serviceName", service), STATUS_FACT)
-                        .otherwise(STATUS_OTHER)))
+    tagged = (parsed
+              .withColumn("reject_reason", reason)
+              .withColumn("status",
+                          F.when(F.col("reject_reason").isNotNull(), STATUS_REJECT)
+                          .when(is_notification("serviceName", service), STATUS_FACT)
+                          .otherwise(STATUS_OTHER)))
+    return evaluated_once(tagged)
 
 
 def decode_log(log: DataFrame) -> DataFrame:

@@ -39,9 +39,23 @@ def _read(spark: SparkSession, root: str, name: str, columns: list[str]) -> Data
     return spark.read.parquet(table_path(root, name)).select(*columns)
 
 
-def read_log(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    JSON decoding is the CPU-heavy step; a log held in one large row group
+    would otherwise be decoded by a single task. A big landed history has
+    many splits and passes through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(slots) if splits < slots else df
+
+
+def read_log(spark: SparkSession, root: str, columns: list[str] | None = None,
+             spread: bool = True) -> DataFrame:
     """The landed log: one row per landed bus record (a record may be landed twice)."""
-    return _read(spark, root, "recharge_log", columns or LOG_SCHEMA.fieldNames())
+    log = _read(spark, root, "recharge_log", columns or LOG_SCHEMA.fieldNames())
+    return spread_scan(log) if spread else log
 
 
 def read_province_dim(spark: SparkSession, root: str) -> DataFrame:
