@@ -58,3 +58,16 @@ def shared_work_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work root for one run."""
     return f"{shared_work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a fresh folder of the shared work root and read it back.
+
+    Used for small intermediate tables that several later steps read (and for
+    cutting long lineages): the expensive upstream plan runs once, and a lost
+    executor recovers from the written table.
+    """
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
