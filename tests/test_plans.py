@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from topuplens.operators import counters, kpis
 from topuplens.operators.dimensions import DuplicateCodeError, validate_dimension

@@ -60,7 +60,8 @@ def province_success_rate(spark: SparkSession, root: str) -> DataFrame:
                        _ratio(F.col("succ"), F.col("total")).alias("success_rate"))
 
 
-def day_shares(rows: DataFrame, value: str, scale: float = 1.0) -> Column:
+def day_shares(value: str, scale: float = 1.0) -> Column:
+    """Each row's share of its day's total of ``value`` (null when the total is 0)."""
     total = F.sum(value).over(Window.partitionBy("day"))
     return F.when(total != 0, F.lit(scale) * F.col(value).cast("double") / total.cast("double"))
 
@@ -68,7 +69,7 @@ def day_shares(rows: DataFrame, value: str, scale: float = 1.0) -> Column:
 def province_share_daily(spark: SparkSession, root: str) -> DataFrame:
     rows = named_province_successes(province_kpis(facts_query(spark, root)),
                                     province_dim_table(spark, root))
-    return rows.select("day", "province", "succ", day_shares(rows, "succ").alias("share"))
+    return rows.select("day", "province", "succ", day_shares("succ").alias("share"))
 
 
 def selection_shares(selection: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def province_selection_share(spark: SparkSession, root: str) -> DataFrame:
     chosen = read_map_selection(spark, root).filter(F.col("selected")) \
         .select(F.col("region_name").alias("province")).distinct()
     kept = named.join(F.broadcast(chosen), "province", "left_semi")
-    return kept.select("day", "province", "succ", day_shares(kept, "succ", 100.0).alias("pct"))
+    return kept.select("day", "province", "succ", day_shares("succ", 100.0).alias("pct"))
 
 
 # ---------------------------------------------------------------------------
