@@ -49,6 +49,8 @@ CASES = [
     ("province_latency_daily", reports.province_latency_daily, reports.PROVINCE_LATENCY_DAILY_SQL),
     ("minute_anomaly_flags", reports.minute_anomaly_flags, reports.MINUTE_ANOMALY_FLAGS_SQL),
     ("daily_volume_trend", reports.daily_volume_trend, reports.DAILY_VOLUME_TREND_SQL),
+    ("reject_rate_by_source", reports.reject_rate_by_source, reports.REJECT_RATE_BY_SOURCE_SQL),
+    ("province_minute_kpis", reports.province_minute_kpis, reports.PROVINCE_MINUTE_KPIS_SQL),
     ("offset_start_positions", offsets.offset_start_positions, offsets.OFFSET_START_POSITIONS_SQL),
     ("consumer_lag", offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
 ]

@@ -19,7 +19,7 @@ from topuplens.operators.kpis import (
     MONEY_TOTAL_TYPE, daily_kpis, hourly_kpis, minute_kpis, named_province_successes,
     province_kpis,
 )
-from topuplens.operators.records import STATUS_REJECT, classify, distinct_records
+from topuplens.operators.records import REJECT_REASONS, STATUS_REJECT, classify, distinct_records
 from topuplens.sources.tables import LOG_KEY, read_log, read_map_selection
 
 MINUTES_PER_DAY = 1440
@@ -208,6 +208,32 @@ def province_latency_daily(spark: SparkSession, root: str) -> DataFrame:
         F.min("lo").cast("bigint").alias("min_cost_ms"), F.max("hi").cast("bigint").alias("max_cost_ms"))
 
 
+def reject_rates_by_source(log: DataFrame) -> DataFrame:
+    """Per arrival day and bus partition: distinct records, rejects, reject rate, rejects per reason."""
+    tagged = distinct_records(classify(log.select(*LOG_KEY, "kafka_ts", "value"))
+                              .select(*LOG_KEY, "kafka_ts", "reject_reason"))
+    per_reason = [F.count(F.when(F.col("reject_reason") == r, 1)).cast("bigint").alias(r)
+                  for r in REJECT_REASONS]
+    agg = tagged.groupBy(arrival_day("kafka_ts").alias("arrival_day"), "topic", "kafka_partition").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.count("reject_reason").cast("bigint").alias("rejects"), *per_reason)
+    return agg.select("arrival_day", "topic", "kafka_partition", "records", "rejects",
+                      (F.col("rejects") / F.col("records")).alias("reject_rate"), *REJECT_REASONS)
+
+
+def reject_rate_by_source(spark: SparkSession, root: str) -> DataFrame:
+    return reject_rates_by_source(read_log(spark, root, [*LOG_KEY, "kafka_ts", "value"]))
+
+
+def province_minute_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, successes and amount per request minute and named province (alert drill-down)."""
+    rows = named_totals(facts_query(spark, root), province_dim_table(spark, root),
+                        ["day", "hour", "minute"], ["total", "succ", "money"])
+    return rows.select("day", "hour", "minute", "province", F.col("total").cast("bigint").alias("total"),
+                       F.col("succ").cast("bigint").alias("succ"),
+                       F.col("money").cast(MONEY_TOTAL_TYPE).alias("money"))
+
+
 # ---------------------------------------------------------------------------
 # Time series: full day grids, running totals, changes and smoothing
 
@@ -546,3 +572,24 @@ s AS (SELECT count(*) AS n, coalesce(regr_slope(y, x), 0) AS slope,
              max(x) AS xmax FROM p)
 SELECT CAST(n AS BIGINT) AS days, slope, intercept, intercept + slope * (xmax + 1) AS next_total FROM s
 """)
+
+REJECT_RATE_BY_SOURCE_SQL = f"""
+SELECT strftime(kafka_ts, '%Y%m%d') AS arrival_day, topic, kafka_partition,
+       CAST(count(*) AS BIGINT) AS records, CAST(count(reject_reason) AS BIGINT) AS rejects,
+       count(reject_reason) / count(*) AS reject_rate,
+       CAST(count(*) FILTER (WHERE reject_reason = 'bad_json') AS BIGINT) AS bad_json,
+       CAST(count(*) FILTER (WHERE reject_reason = 'missing_service') AS BIGINT) AS missing_service,
+       CAST(count(*) FILTER (WHERE reject_reason = 'bad_fee') AS BIGINT) AS bad_fee,
+       CAST(count(*) FILTER (WHERE reject_reason = 'bad_request_id') AS BIGINT) AS bad_request_id,
+       CAST(count(*) FILTER (WHERE reject_reason = 'bad_notify_time') AS BIGINT) AS bad_notify_time,
+       CAST(count(*) FILTER (WHERE reject_reason = 'missing_result') AS BIGINT) AS missing_result,
+       CAST(count(*) FILTER (WHERE reject_reason = 'missing_province') AS BIGINT) AS missing_province
+FROM ({CLASSIFIED_SQL}) GROUP BY 1, 2, 3
+"""
+
+PROVINCE_MINUTE_KPIS_SQL = with_facts(f"""
+SELECT f.day, f.hour, f.minute, coalesce(d.province_name, f.province_code) AS province,
+       CAST(count(*) AS BIGINT) AS total, CAST(sum(f.succ) AS BIGINT) AS succ,
+       CAST(sum(f.money) AS DECIMAL(38,2)) AS money
+FROM facts f {_NAMED} GROUP BY 1, 2, 3, 4
+""")
