@@ -18,6 +18,7 @@ def _one(spark, values, ddl, expr):
 
 
 def test_decode_marks_non_objects_corrupt(spark):
+    # Deliberately broken payloads, made up for the test.
     values = ['{"serviceName":"x"}', "{bad", "[1]", "null", "", None, "123", '"s"', '{"a":1',
               '  {"serviceName":"y"}  ']
     got = _one(spark, values, "v STRING", decode_payload("v").alias("d"))

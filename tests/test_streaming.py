@@ -186,8 +186,7 @@ def test_sliding_hour_counts_each_fact_twelve_times(spark, landed, scratch):
 def test_watermark_drops_records_after_their_window_closed(spark, landed, scratch):
     folder, log = landed
     got = jobs.watermarked_hourly(spark, _stream(spark, folder), f"{scratch}/out")
-    facts = facts_from_log(log.withColumn("_late", F.col("kafka_ts") - F.expr("INTERVAL 2 HOURS")),
-                           extra=["kafka_ts"])
+    facts = facts_from_log(log, extra=["kafka_ts"])
     on_time = facts.filter(F.col("request_ts") > F.col("kafka_ts") - F.expr("INTERVAL 1 HOUR"))
     late = facts.count() - on_time.count()
     counted = got.agg(F.sum("total")).first()[0]

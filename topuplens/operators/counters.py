@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topuplens.operators.dimensions import name_provinces, province_dim_table, shareable
+from topuplens.operators.dimensions import name_provinces, province_dim_table
+from topuplens.session import fresh_work_dir
 from topuplens.operators.facts import facts_query, with_facts
 from topuplens.operators.kpis import (
     LEVEL_DAILY, LEVEL_HOURLY, LEVEL_MINUTE, LEVEL_PROVINCE, all_kpis,
@@ -106,8 +107,9 @@ def live_counters(writes: DataFrame, as_of=None, ttl_seconds: int = KEY_TTL_SECO
     """Counters of live keys as of ``as_of``: deltas summed over each key's last run."""
     as_of = as_of if as_of is not None else default_as_of(writes)
     runs = key_runs(writes, as_of, ttl_seconds).filter("live")
+    # One row per live key; Spark's adaptive planner broadcasts it at run time when small.
     counted = writes.filter(F.col("written_at") <= F.lit(as_of)).join(
-        shareable(runs.select("key", "run_start", "last_write", "expires_at")), "key")
+        runs.select("key", "run_start", "last_write", "expires_at"), "key")
     counted = counted.filter(F.col("written_at") >= F.col("run_start"))
     return counted.groupBy("key", "field").agg(
         F.sum(F.col("delta").cast(VALUE_TYPE)).cast(VALUE_TYPE).alias("value"),
@@ -120,6 +122,12 @@ def counter_expiry(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         .select("key", "field", "value", "last_write", "expires_at")
 
 
+def as_hashes(counters: DataFrame) -> DataFrame:
+    """One row per key with its fields as a map (a hash holds at most a few thousand fields)."""
+    return counters.groupBy("key").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
+
+
 def counter_scan(spark: SparkSession, root: str) -> DataFrame:
     """All live fields of the keys requested without a field."""
     wanted = read_counter_requests(spark, root).filter(F.col("field").isNull()).select("key").distinct()
@@ -189,14 +197,22 @@ def delete_counters(live: DataFrame, edits: DataFrame) -> DataFrame:
         .join(fields, ["key", "field"], "left_anti")
 
 
+def write_new_table(df: DataFrame, path: str) -> DataFrame:
+    """Write corrected counters as a new table (never over the stream's own output)."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def counter_upsert(spark: SparkSession, root: str) -> DataFrame:
     live = live_counters(read_counter_writes(spark, root))
-    return upsert_counters(live, read_counter_edits(spark, root))
+    result = upsert_counters(live, read_counter_edits(spark, root))
+    return write_new_table(result, fresh_work_dir(spark, "counters-upserted"))
 
 
 def counter_delete(spark: SparkSession, root: str) -> DataFrame:
     live = live_counters(read_counter_writes(spark, root))
-    return delete_counters(live, read_counter_edits(spark, root))
+    result = delete_counters(live, read_counter_edits(spark, root))
+    return write_new_table(result, fresh_work_dir(spark, "counters-deleted"))
 
 
 # ---------------------------------------------------------------------------

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topuplens.functions.amounts import fee_amount, fee_is_blank
 from topuplens.functions.json_fields import LOG_FIELDS, decode_payload
 from topuplens.functions.times import notify_time, request_time
+from topuplens.session import fresh_work_dir
 from topuplens.sources.tables import LOG_KEY, read_log
 
 # Service name of a top-up notification; matched ignoring letter case, blanks not trimmed.
@@ -138,9 +139,18 @@ def rejected_records(log: DataFrame, service: str = NOTIFY_SERVICE,
         .select(*LOG_KEY, "value", "reject_reason"))
 
 
+def write_deduplicated_log(log: DataFrame, path: str) -> DataFrame:
+    """Write the landed log with each record once, partitioned by topic; returns the written table.
+
+    Later jobs read it with ``deduplicate=False`` and skip their own dedup shuffle.
+    """
+    distinct_records(log).write.mode("errorifexists").partitionBy("topic").parquet(path)
+    return log.sparkSession.read.schema(log.schema).parquet(path).select(*log.columns)
+
+
 def landing_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Landed log with records landed twice kept once (all columns unchanged)."""
-    return distinct_records(read_log(spark, root))
+    return write_deduplicated_log(read_log(spark, root), fresh_work_dir(spark, "landed-once"))
 
 
 def json_decode(spark: SparkSession, root: str) -> DataFrame:
