@@ -208,3 +208,12 @@ def test_failure_alerts_clear_when_late_rows_recover_a_minute(spark, scratch, tm
     spark.createDataFrame(oks, LOG_DDL).coalesce(1).write.mode("append").parquet(folder)
     after = jobs.failure_alerts(spark, _stream(spark, folder), f"{scratch}/out")
     assert after.count() == 0
+
+
+def test_window_updates_roll_up_without_changing_values(spark, landed, scratch):
+    from topuplens.streaming.windows import roll_up_updates, tumbling_windows
+    folder, _ = landed
+    root = f"{scratch}/out"
+    before = spark_rows(jobs.tumbling(spark, _stream(spark, folder, files=2), root))
+    assert roll_up_updates(spark, root, ["window_size", "window_start"]) is not None
+    assert_same_rows(spark_rows(tumbling_windows(spark, root)), before)
