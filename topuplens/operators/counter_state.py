@@ -96,8 +96,8 @@ def state_as_of(writes: DataFrame, edits: DataFrame, as_of=None,
     if as_of is None:
         as_of_us = events.agg(F.max("t_us")).first()[0]
     else:
-        as_of_us = int(pd.Timestamp(as_of).tz_localize("UTC").value // 1000) \
-            if pd.Timestamp(as_of).tzinfo is None else int(pd.Timestamp(as_of).value // 1000)
+        # Spark converts the instant, so a naive value means the session's local time.
+        as_of_us = events.sparkSession.range(1).select(F.unix_micros(F.lit(as_of))).first()[0]
     live = key_lifetimes(events, as_of_us, ttl_seconds).filter("live")
     fields = events.filter(F.col("op").isin("incr", "set", "delete_field")) \
         .filter(F.col("t_us") <= as_of_us) \

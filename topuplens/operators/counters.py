@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from topuplens.operators.dimensions import name_provinces, province_dim_table
 from topuplens.session import fresh_work_dir
+from topuplens.functions.times import arrival_day
 from topuplens.operators.facts import facts_query, with_facts
 from topuplens.operators.kpis import (
     LEVEL_DAILY, LEVEL_HOURLY, LEVEL_MINUTE, LEVEL_PROVINCE, all_kpis,
@@ -145,7 +146,9 @@ def name_value_list(spark: SparkSession, root: str, key: str | None = None) -> D
     """Serving read of one hash; by default the minute hash of the last written day."""
     writes = read_counter_writes(spark, root)
     as_of = default_as_of(writes)
-    key = key or f"D-{as_of:%Y%m%d}"
+    if key is None:
+        # The day is formatted in UTC by Spark, whatever the session time zone.
+        key = writes.agg(F.concat(F.lit("D-"), arrival_day(F.max("written_at")))).first()[0]
     return hash_as_list(live_counters(writes, as_of), key)
 
 
