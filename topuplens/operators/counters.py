@@ -36,36 +36,37 @@ KEY_TTL_SECONDS = 48 * 3600
 COUNTER_COLUMNS = ["key", "field", "value"]
 
 
-def _pairs(key: Column, pairs: list[tuple[Column, Column]]) -> Column:
-    """Explode (field, value) pairs of one aggregated row into counter rows of ``key``."""
-    entries = [F.struct(key.alias("_k"), field.alias("field"), value.cast(VALUE_TYPE).alias("value"))
-               for field, value in pairs]
-    return F.explode(F.array(*entries))
+def _entries(key: Column, pairs: list[tuple[Column, Column]]) -> Column:
+    """An array of (key, field, value) structs, one per (field, value) pair."""
+    return F.array(*[F.struct(key.alias("key"), field.alias("field"), value.cast(VALUE_TYPE).alias("value"))
+                     for field, value in pairs])
 
 
 def counter_rows(kpis: DataFrame, dim: DataFrame) -> DataFrame:
-    """Unpivot kpi_all-shaped sums into counter rows (key, field, value).
+    """Unpivot kpi_all-shaped sums into counter rows (key, field, value) in one pass.
 
     Minute amounts (``salary<HHmm>``) are truncated toward zero, as the store
     keeps integers; when ``kpis`` holds one batch's sums this reproduces the
     per-batch truncation, and over totals it gives the truncated exact total.
+    Province rows are named through the dimension first; the final sum merges
+    codes that share a name (every other (key, field) is already unique).
     """
     level = F.col("grouping_id")
-    daily = kpis.filter(level == LEVEL_DAILY).select(_pairs(F.concat(F.lit("A-"), "day"), [
-        (F.lit("total"), F.col("total")), (F.lit("succ"), F.col("succ")),
-        (F.lit("money"), F.col("money")), (F.lit("cost"), F.col("cost_ms"))]).alias("c"))
-    hourly = kpis.filter(level == LEVEL_HOURLY).select(_pairs(F.concat(F.lit("B-"), "day"), [
-        (F.concat(F.lit("T"), "hour"), F.col("total")),
-        (F.concat(F.lit("S"), "hour"), F.col("succ"))]).alias("c"))
-    minute = kpis.filter(level == LEVEL_MINUTE).select(_pairs(F.concat(F.lit("D-"), "day"), [
-        (F.concat(F.lit("province"), "hour", "minute"), F.col("succ")),
-        (F.concat(F.lit("salary"), "hour", "minute"), F.col("money").cast("bigint"))]).alias("c"))
-    provinces = name_provinces(kpis.filter(level == LEVEL_PROVINCE), dim) \
-        .groupBy("day", "province").agg(F.sum("succ").alias("succ")) \
-        .select(F.struct(F.concat(F.lit("C-"), "day").alias("_k"), F.col("province").alias("field"),
-                         F.col("succ").cast(VALUE_TYPE).alias("value")).alias("c"))
-    rows = daily.unionByName(hourly).unionByName(minute).unionByName(provinces)
-    return rows.select(F.col("c._k").alias("key"), "c.field", "c.value")
+    named = name_provinces(kpis, dim)
+    entries = (
+        F.when(level == LEVEL_DAILY, _entries(F.concat(F.lit("A-"), "day"), [
+            (F.lit("total"), F.col("total")), (F.lit("succ"), F.col("succ")),
+            (F.lit("money"), F.col("money")), (F.lit("cost"), F.col("cost_ms"))]))
+        .when(level == LEVEL_HOURLY, _entries(F.concat(F.lit("B-"), "day"), [
+            (F.concat(F.lit("T"), "hour"), F.col("total")),
+            (F.concat(F.lit("S"), "hour"), F.col("succ"))]))
+        .when(level == LEVEL_PROVINCE, _entries(F.concat(F.lit("C-"), "day"), [
+            (F.col("province"), F.col("succ"))]))
+        .when(level == LEVEL_MINUTE, _entries(F.concat(F.lit("D-"), "day"), [
+            (F.concat(F.lit("province"), "hour", "minute"), F.col("succ")),
+            (F.concat(F.lit("salary"), "hour", "minute"), F.col("money").cast("bigint"))])))
+    rows = named.select(F.explode(entries).alias("c")).select("c.*")
+    return rows.groupBy("key", "field").agg(F.sum("value").cast(VALUE_TYPE).alias("value"))
 
 
 def counter_layout(spark: SparkSession, root: str) -> DataFrame:
