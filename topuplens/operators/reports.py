@@ -253,14 +253,29 @@ def minute_grid(days: DataFrame) -> DataFrame:
         F.col("_m").alias("minute_of_day"))
 
 
+def _filled(per_day: DataFrame, slot: Column, slots: int, values: list[tuple[str, str]]) -> DataFrame:
+    """Expand each day's map of slot -> values to every slot 0..slots-1, zeros where absent.
+
+    A day holds at most ``slots`` entries (1,440 minutes or 24 hours), so the
+    per-day map is bounded whatever the data volume.
+    """
+    entry = F.struct(*[F.col(name) for name, _ in values])
+    by_day = per_day.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct(slot, entry))).alias("_m"))
+    grid = by_day.select("day", "_m", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("_slot"))
+    got = F.col("_m")[F.col("_slot")]
+    return grid.select("day", "_slot", *[F.coalesce(got[name], F.lit(0)).cast(kind).alias(name)
+                                         for name, kind in values])
+
+
 def gapfilled_minutes(facts: DataFrame) -> DataFrame:
+    """Every minute of every day with facts: successes and amount, zeros where nothing happened."""
     minutes = minute_kpis(facts)
-    days = facts.select("day").distinct()
-    grid = minute_grid(days)
-    joined = grid.join(minutes, ["day", "hour", "minute"], "left")
-    return joined.select("day", "hour", "minute", "minute_of_day",
-                         F.coalesce("succ", F.lit(0)).cast("bigint").alias("succ"),
-                         F.coalesce("money", F.lit(0)).cast(MONEY_TOTAL_TYPE).alias("money"))
+    slot = (F.col("hour").cast("int") * 60 + F.col("minute").cast("int"))
+    filled = _filled(minutes, slot, MINUTES_PER_DAY, [("succ", "bigint"), ("money", MONEY_TOTAL_TYPE)])
+    return filled.select(
+        "day", F.lpad(F.floor(F.col("_slot") / 60).cast("string"), 2, "0").alias("hour"),
+        F.lpad((F.col("_slot") % 60).cast("string"), 2, "0").alias("minute"),
+        F.col("_slot").alias("minute_of_day"), "succ", "money")
 
 
 def minute_gapfill(spark: SparkSession, root: str) -> DataFrame:
@@ -288,13 +303,10 @@ def hourly_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_profile(spark: SparkSession, root: str) -> DataFrame:
-    facts = facts_query(spark, root)
-    hours = hourly_kpis(facts)
-    grid = hour_grid(facts.select("day").distinct())
-    filled = grid.join(hours, ["day", "hour"], "left")
-    return filled.groupBy("hour").agg(
-        F.avg(F.coalesce("total", F.lit(0))).alias("avg_total"),
-        F.avg(F.coalesce("succ", F.lit(0))).alias("avg_succ"))
+    hours = hourly_kpis(facts_query(spark, root))
+    filled = _filled(hours, F.col("hour").cast("int"), 24, [("total", "bigint"), ("succ", "bigint")])
+    return filled.groupBy(F.lpad(F.col("_slot").cast("string"), 2, "0").alias("hour")).agg(
+        F.avg("total").alias("avg_total"), F.avg("succ").alias("avg_succ"))
 
 
 def ewma(series: DataFrame, value: str, alpha: float, order: str) -> Column:
