@@ -24,7 +24,10 @@ def test_kpi_path_is_jvm_only_and_pruned(spark, sf001):
 
 
 def test_four_families_share_one_expand_and_two_shuffles(spark, sf001):
-    plan = plan_of(kpis.kpi_all(spark, sf001))
+    from topuplens.operators.facts import facts_from_log
+    from topuplens.sources.tables import read_log
+    log = read_log(spark, sf001, ["topic", "kafka_partition", "kafka_offset", "value"], spread=False)
+    plan = plan_of(kpis.all_kpis(facts_from_log(log)))
     assert plan.count("Expand") >= 1
     # One exchange deduplicates records on their key, one combines partial sums.
     exchanges = re.findall(r"Arguments: hashpartitioning\(([^\n]*)\)", plan)
@@ -49,3 +52,12 @@ def test_counter_queries_use_no_cross_join(spark, sf001):
                reports.minute_gapfill(spark, sf001), reports.hourly_profile(spark, sf001)):
         plan = plan_of(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_single_split_scan_is_spread_by_record_key(spark, sf001):
+    from topuplens.sources.tables import read_log
+    log = read_log(spark, sf001, ["topic", "kafka_partition", "kafka_offset", "value"])
+    slots = spark.sparkContext.defaultParallelism
+    assert log.rdd.getNumPartitions() == slots
+    plan = plan_of(log)
+    assert re.search(r"hashpartitioning\(topic#\d+, kafka_partition#\d+, kafka_offset#\d+L?, " + str(slots), plan)

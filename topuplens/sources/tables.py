@@ -48,7 +48,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
-    return df.repartition(slots) if splits < slots else df
+    if splits >= slots:
+        return df
+    # Hash on the record key where present: deterministic on retry without the
+    # local sort that a round-robin repartition adds.
+    keys = [c for c in LOG_KEY if c in df.columns]
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
 
 
 def read_log(spark: SparkSession, root: str, columns: list[str] | None = None,
