@@ -20,7 +20,7 @@ key's current lifetime plus the increments after it.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.operators.counters import KEY_TTL_SECONDS, VALUE_TYPE
@@ -104,9 +104,10 @@ def state_as_of(writes: DataFrame, edits: DataFrame, as_of=None,
         .join(live.select("key", "born_us", "deadline_us"), "key") \
         .filter(F.col("t_us") >= F.col("born_us"))
     order = F.struct("t_us", "rank", "id")
-    per_field = Window.partitionBy("key", "field")
     is_abs = F.col("op").isin("set", "delete_field")
-    marked = fields.withColumn("_last_abs", F.max(F.when(is_abs, order)).over(per_field))
+    # Last absolute write per field: an aggregation (partial per task), joined back.
+    last_abs = fields.filter(is_abs).groupBy("key", "field").agg(F.max(order).alias("_last_abs"))
+    marked = fields.join(last_abs, ["key", "field"], "left")
     after = marked.filter(F.col("_last_abs").isNull() | (order >= F.col("_last_abs")))
     summed = after.groupBy("key", "field").agg(
         F.max_by(F.struct("op", "value"), F.when(is_abs, order)).alias("_abs"),

@@ -224,9 +224,14 @@ def counter_delete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_attempt_writes(writes: DataFrame) -> DataFrame:
-    """Keep only each batch's rows at its earliest written_at (a rerun batch counts once)."""
-    first = F.min("written_at").over(Window.partitionBy("batch_id"))
-    return writes.withColumn("_first", first).filter(F.col("written_at") == F.col("_first")).drop("_first")
+    """Keep only each batch's rows at its earliest written_at (a rerun batch counts once).
+
+    The earliest instant per batch is an aggregation (partial per task), joined
+    back as an equi-join: a very large batch becomes one skewed join key, which
+    adaptive execution splits, rather than one window partition in one task.
+    """
+    firsts = writes.groupBy("batch_id").agg(F.min("written_at").alias("written_at"))
+    return writes.join(firsts, ["batch_id", "written_at"], "left_semi")
 
 
 def replayed_totals(writes: DataFrame) -> DataFrame:
