@@ -17,6 +17,7 @@ time plays no part in it, so nothing is dropped for being late.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,13 @@ class KpiBatchWriter:
         attempt = self.store.new_attempt()
         tagged = tag_records(batch, self.service, self.success_code).persist()
         try:
-            self.store.write(all_kpis(facts_of(tagged)), SUMS, batch_id, attempt)
-            self.store.write(rejects_of(tagged), REJECTS, batch_id, attempt)
+            # Materialize the cache once, then write both outputs as concurrent jobs.
+            tagged.count()
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                writes = [pool.submit(self.store.write, all_kpis(facts_of(tagged)), SUMS, batch_id, attempt),
+                          pool.submit(self.store.write, rejects_of(tagged), REJECTS, batch_id, attempt)]
+                for done in writes:
+                    done.result()
             self.store.commit(batch.sparkSession, batch_id, attempt)
         finally:
             tagged.unpersist()
