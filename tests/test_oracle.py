@@ -73,6 +73,13 @@ def test_query_matches_reference_sql(spark, tables, name, query, sql):
     assert_same_rows(spark_rows(df), duck_rows(con, sql, df.columns))
 
 
+def test_backfill_matches_reference_sql(spark, tables):
+    from topuplens.plans import backfill
+    root, con = tables
+    df = backfill.recharge_kpi_backfill(spark, root)
+    assert_same_rows(spark_rows(df), duck_rows(con, backfill.RECHARGE_KPI_BACKFILL_SQL, df.columns))
+
+
 def test_offset_commit_upsert_matches_reference_sql(spark, tables):
     root, con = tables
     df = offsets.offset_commit_upsert(spark, root)
