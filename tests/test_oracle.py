@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from topuplens.operators import counters, facts, kpis, offsets, records, reports
+from topuplens.operators import counters, dimensions, facts, kpis, offsets, records, reports
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
+    ("json_decode", records.json_decode, facts.JSON_DECODE_SQL),
+    ("service_filter", records.service_filter, facts.SERVICE_FILTER_SQL),
+    ("fee_cast", facts.fee_cast, facts.FEE_CAST_SQL),
+    ("event_times", facts.event_times, facts.EVENT_TIMES_SQL),
+    ("latency_ms", facts.latency, facts.LATENCY_MS_SQL),
+    ("time_buckets", facts.time_buckets, facts.TIME_BUCKETS_SQL),
+    ("success_measures", facts.success_measures, facts.SUCCESS_MEASURES_SQL),
+    ("landing_dedup", records.landing_dedup, facts.LANDING_DEDUP_SQL),
+    ("province_dim", dimensions.province_dim, dimensions.PROVINCE_DIM_SQL),
     ("recharge_facts", facts.recharge_facts, facts.FACT_TABLE_SQL),
     ("reject_rows", records.reject_rows, facts.REJECT_ROWS_SQL),
     ("kpi_daily", kpis.kpi_daily, kpis.KPI_DAILY_SQL),

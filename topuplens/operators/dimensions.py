@@ -49,3 +49,6 @@ def name_provinces(rows: DataFrame, dim: DataFrame, code: str = "province_code")
 
 def province_dim(spark: SparkSession, root: str) -> DataFrame:
     return province_dim_table(spark, root)
+
+
+PROVINCE_DIM_SQL = "SELECT province_code, province_name FROM province_dim"

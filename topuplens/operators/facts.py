@@ -187,3 +187,34 @@ SELECT topic, kafka_partition, kafka_offset, day, hour, minute, province_code, r
        total, succ, money, cost_ms
 FROM ({RECHARGE_FACTS_SQL})
 """
+
+JSON_DECODE_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, corrupt, serviceName, bussinessRst, chargefee, requestId,
+       receiveNotifyTime, provinceCode
+FROM ({FIELDS_SQL})
+"""
+
+SERVICE_FILTER_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, serviceName AS service_name FROM ({PARSED_SQL}) WHERE is_notify
+"""
+
+FEE_CAST_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, chargefee AS fee_text, fee FROM ({PARSED_SQL})
+WHERE chargefee IS NOT NULL
+"""
+
+EVENT_TIMES_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, request_ts, notify_ts FROM ({PARSED_SQL})
+WHERE requestId IS NOT NULL OR receiveNotifyTime IS NOT NULL
+"""
+
+LATENCY_MS_SQL = f"""
+SELECT topic, kafka_partition, kafka_offset, CAST(epoch_ms(notify_ts) - epoch_ms(request_ts) AS BIGINT) AS latency_ms
+FROM ({PARSED_SQL}) WHERE request_ts IS NOT NULL AND notify_ts IS NOT NULL
+"""
+
+TIME_BUCKETS_SQL = with_facts("SELECT topic, kafka_partition, kafka_offset, day, hour, minute FROM facts")
+
+SUCCESS_MEASURES_SQL = with_facts("SELECT topic, kafka_partition, kafka_offset, succ, money, cost_ms FROM facts")
+
+LANDING_DEDUP_SQL = "SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, msg_key, value FROM recharge_log"
