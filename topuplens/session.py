@@ -34,13 +34,17 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_work_root(spark: SparkSession) -> str:
     """Return the cluster-shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must be present: state, checkpoints and
     intermediate tables must live on storage every executor can reach.
-    Only a local session without the setting gets a private folder, which
-    is then recorded in the session so later calls reuse it.
+    Only a local session without the setting gets a private folder, created
+    once per application and registered as the context's checkpoint folder
+    (the setting itself cannot change while the session runs).
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -49,10 +53,11 @@ def shared_work_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="topuplens-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="topuplens-")
+        spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd"))
+    return _LOCAL_ROOTS[app]
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
