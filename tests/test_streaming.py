@@ -217,3 +217,13 @@ def test_window_updates_roll_up_without_changing_values(spark, landed, scratch):
     before = spark_rows(jobs.tumbling(spark, _stream(spark, folder, files=2), root))
     assert roll_up_updates(spark, root, ["window_size", "window_start"]) is not None
     assert_same_rows(spark_rows(tumbling_windows(spark, root)), before)
+
+
+def test_watermark_frees_state_and_reports_drops(spark, landed, scratch):
+    from topuplens.streaming.windows import start_hourly_with_watermark
+    folder, _ = landed
+    query = jobs.run_to_end(start_hourly_with_watermark(_stream(spark, folder), f"{scratch}/out",
+                                                        available_now=True))
+    ops = [op for p in query.recentProgress for op in p["stateOperators"]]
+    assert sum(op.get("numRowsDroppedByWatermark", 0) for op in ops) > 0
+    assert sum(op.get("numRowsRemoved", 0) for op in ops) > 0
