@@ -82,3 +82,10 @@ def test_arrival_day_is_utc_whatever_the_session_zone(spark):
     assert len(got) == 8
     utc = df.select(arrival_day("t")).first()[0]
     assert utc == "20260302"
+
+
+def test_decode_matches_key_names_exactly(spark):
+    values = ['{"ServiceName":"x","servicename":"y"}', '{"serviceName":"z","SERVICENAME":"w"}']
+    got = _one(spark, values, "v STRING", decode_payload("v").alias("d"))
+    assert [d["serviceName"] for d in got] == [None, "z"]
+    assert [d["corrupt"] for d in got] == [False, False]
