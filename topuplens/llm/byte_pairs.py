@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, then letters, digits and other signs with an optional leading blank, then white space.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
          r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+""")
-CACHED_WORDS = 400_000  # distinct words whose ids a task remembers; it starts afresh beyond that
+LONG_WORD = 200          # bytes above which a heap finds the next pair faster than a scan
+NEVER = 1 << 60          # rank of pairs that don't merge
+CACHED_WORDS = 600_000  # distinct words whose ids a task remembers; it starts afresh beyond that
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -44,13 +47,26 @@ class WordIds(dict):
 
 
 def merge_ranked(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Join neighbours of the lowest rank, leftmost first, until no pair has a rank.
-
-    A heap of pairs keeps very long words, such as a run of a million equal signs,
-    near linear.
-    """
+    """Join neighbours of the lowest rank, leftmost first, until no pair has a rank."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _merge_long(word, ranks)
+    pieces = [word[i:i + 1] for i in range(len(word))]
+    order = [ranks.get(word[i:i + 2], NEVER) for i in range(len(word) - 1)]
+    while order and (lowest := min(order)) != NEVER:
+        i = order.index(lowest)
+        pieces[i] += pieces.pop(i + 1)
+        order.pop(i)
+        if i:
+            order[i - 1] = ranks.get(pieces[i - 1] + pieces[i], NEVER)
+        if i < len(order):
+            order[i] = ranks.get(pieces[i] + pieces[i + 1], NEVER)
+    return [ranks[piece] for piece in pieces]
+
+
+def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same merges by a heap of pairs, near linear for a run of a million equal signs."""
     end = list(range(1, len(word) + 1))   # where the piece that starts here ends; 0: merged into another
     before = list(range(-1, len(word)))   # where the piece to the left starts
     heap = [(rank, i, i + 2) for i in range(len(word) - 1) if (rank := ranks.get(word[i:i + 2])) is not None]
@@ -109,12 +125,17 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "tokens",
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = {rank: token for token, rank in shared.value.items()}
         for batch in batches:
-            texts = [b"".join([pieces[i] for i in ids.as_py() or ()]) for ids in batch.column(at)]
+            ids, ends = batch.column(at).flatten().to_numpy().tolist(), np.cumsum([0, *_lengths(batch.column(at))])
+            texts = [b"".join([pieces[i] for i in ids[low:high]]) for low, high in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
 
     return tokens.mapInArrow(add, schema)
 
 
+def _lengths(lists: pa.ListArray) -> list[int]:
+    return pc.list_value_length(lists).fill_null(0).to_pylist()
+
+
 @F.pandas_udf(StringType())
 def ids_sha256(ids: pd.Series) -> pd.Series:
     """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
