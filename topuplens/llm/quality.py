@@ -43,6 +43,8 @@ class QualityModel:
         return np.hstack([waves, np.ones((len(z), 1))])
 
     def score(self, stats: np.ndarray) -> np.ndarray:
+        if not len(self.centre):  # nothing was learned
+            return np.full(len(stats), 0.5)
         return np.interp(self.features(stats) @ self.weights, self.raw, self.calibrated)
 
 
@@ -63,9 +65,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     moments = (rows.select(F.posexplode("stats").alias("place", "x")).groupBy("place")
                .agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("spread")).orderBy("place").toPandas())
     rng = np.random.default_rng(4)
-    n = max(len(moments), 1)
+    n = len(moments)
     model = QualityModel(moments["mean"].to_numpy(), np.maximum(moments["spread"].to_numpy(), 1e-6),
-                         rng.normal(size=(n, FEATURES)) / np.sqrt(n), rng.uniform(0, 2 * np.pi, FEATURES),
+                         rng.normal(size=(n, FEATURES)) / np.sqrt(max(n, 1)), rng.uniform(0, 2 * np.pi, FEATURES),
                          np.zeros(FEATURES + 1), np.array([0.0]), np.array([0.5]))
     if not len(moments):
         return model
