@@ -36,6 +36,10 @@ class BenchmarkIndex:
         self.weights = np.array([1 / spread[g] for g in self.shingles.tolist()])
         self.bags = [Counter(own.tolist()) for own in grams]
         self.sizes = np.array(self.sizes, dtype=np.int64)
+        self.sizes_with: dict[int, set[int]] = {}  # of items that contain a shingle
+        for size, own in zip(self.sizes.tolist(), self.bags):
+            for shingle in own:
+                self.sizes_with.setdefault(shingle, set()).add(size)
         self.marks = np.array([fingerprints(own, self.weigh(own), len(own))[0] for own in grams], dtype=np.uint64)
         # With more blocks than bits may differ, two fingerprints in the radius agree on a whole block.
         edges = np.linspace(0, 64, RADIUS + 2).astype(int)
@@ -53,9 +57,11 @@ class BenchmarkIndex:
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
         return self.shingles[at] == shingles
 
-    def weigh(self, shingles: np.ndarray) -> np.ndarray:
+    def weigh(self, shingles: np.ndarray, other: float | None = None) -> np.ndarray:
+        """Weights of shingles; one that no item has weighs ``other``, or as much as most do."""
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == shingles, self.weights[at], 1.0)
+        other = float(np.median(self.weights)) if other is None else other
+        return np.where(self.shingles[at] == shingles, self.weights[at], other)
 
     def near(self, size: int, marks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Items of this size and the positions of all fingerprints within the radius of theirs."""
@@ -74,7 +80,7 @@ class BenchmarkIndex:
         other, own = Counter(shingles.tolist()), self.bags[item]
         keys = np.array(sorted(other.keys() | own.keys()), dtype=np.uint64)
         a, b = (np.array([bag[k] for k in keys.tolist()], dtype=float) for bag in (own, other))
-        weights = self.weigh(keys)
+        weights = self.weigh(keys, float(self.weigh(keys[a > 0]).mean()))
         return float((weights * np.minimum(a, b)).sum() / (weights * np.maximum(a, b)).sum())
 
 
@@ -145,8 +151,13 @@ def _matches(shingles: np.ndarray, hits: np.ndarray, width: int, index: Benchmar
              threshold: float) -> list[tuple[int, int, int, float]]:
     """Passages of one document among the windows that contain one of its ``hits``."""
     found: list[tuple[float, int, int, int]] = []
-    sizes = index.sizes[index.sizes >= SHINGLE_WORDS] if width == SHINGLE_WORDS else index.sizes[index.sizes == width]
-    for size in np.unique(sizes).tolist():
+    hits_by_size: dict[int, list[int]] = {}  # a window is only compared with items of which it holds a shingle
+    for hit, shingle in zip(hits.tolist(), shingles[hits].tolist()):
+        for size in index.sizes_with[shingle]:
+            if min(size, SHINGLE_WORDS) == width:
+                hits_by_size.setdefault(size, []).append(hit)
+    for size, own in hits_by_size.items():
+        hits = np.array(own)
         run = size - width + 1  # shingles in a window
         covered = np.zeros(len(shingles) + 1, dtype=np.int64)
         np.add.at(covered, np.maximum(hits - run + 1, 0), 1)
