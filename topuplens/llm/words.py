@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000  # documents hashed together; a longer document is a chunk of its own
+CHUNK_BYTES = 500_000  # documents hashed together; a longer document is a chunk of its own
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
