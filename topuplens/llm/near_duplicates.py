@@ -109,34 +109,71 @@ def _verified_links(members: DataFrame, docs: DataFrame, threshold: float) -> Da
     """Links between representatives, complete up to their classes."""
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = materialize(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "minhash-texts")
-    links = None
-    open_members, tried, pivots = members.withColumn("class", F.col("rep")), None, 1
+    unbounded = F.lit(None).cast("long")
+    open_members = members.withColumns({"class": F.col("rep"), "size": unbounded, "common": unbounded})
+    links, tried, pivots = None, None, 1
     while True:
         # The most central members not yet used; each task keeps only that many before the shuffle.
         fresh = open_members if tried is None else open_members.join(tried, ["key", "rep"], "left_anti")
         central = Window.partitionBy("key").orderBy(F.desc("weight"), "rep")
-        chosen = materialize(fresh.withColumn("place", F.row_number().over(central))
-                             .where(F.col("place") <= pivots)
-                             .select("key", F.col("rep").alias("pivot"), F.col("class").alias("pivot_class")),
-                             "minhash-pivots")
-        pairs = (open_members.join(chosen, "key").where("class <> pivot_class")
+        chosen = materialize(fresh.withColumn("place", F.row_number().over(central)).where(F.col("place") <= pivots)
+                             .select("key", F.col("rep").alias("pivot"), F.col("class").alias("pivot_class"),
+                                     F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common")), "minhash-pivots")
+        common = F.least("common", "pivot_common")
+        possible = F.coalesce(common >= threshold * (F.col("size") + F.col("pivot_size") - common), F.lit(True))
+        pairs = (open_members.join(chosen, "key").where(F.col("class") != F.col("pivot_class")).where(possible)
                  .select("pivot", "rep").distinct())
         found = materialize(_similar(pairs, texts, threshold), "minhash-links")
         links = found if links is None else links.unionByName(found)
         used = chosen.select("key", F.col("pivot").alias("rep"))
         tried = used if tried is None else tried.unionByName(used)
         classes = connected_components(links).withColumnRenamed("id", "rep")
-        now = members.join(classes, "rep", "left").withColumn("class", F.coalesce("component", "rep")).drop("component")
-        untried = now.join(tried.withColumn("used", F.lit(True)), ["key", "rep"], "left")
-        split = (untried.groupBy("key").agg(
-            F.min("class").alias("low"), F.max("class").alias("high"), F.count_if(F.col("used").isNull()).alias("left"))
-            .where("low < high and left > 0").select("key"))
-        open_members = materialize(now.join(split, "key", "left_semi"), "minhash-open")
+        now = (open_members.select("key", "rep", "weight").join(classes, "rep", "left")
+               .withColumn("class", F.coalesce("component", "rep")).drop("component"))
+        open_members = materialize(_able_to_link(materialize(_split(now, tried), "minhash-open"), texts, threshold), "minhash-open")
+        open_members = materialize(_split(open_members, tried), "minhash-open")
         if open_members.isEmpty():
             return links
         pivots *= PIVOT_GROWTH
 
 
+def _split(members: DataFrame, tried: DataFrame) -> DataFrame:
+    """Members of buckets that hold several classes and a member not yet used as pivot."""
+    untried = members.join(tried.withColumn("used", F.lit(True)), ["key", "rep"], "left")
+    split = (untried.groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count_if(F.col("used").isNull()).alias("left"))
+        .where("low < high and left > 0").select("key"))
+    return members.join(split, "key", "left_semi")
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Drop members that share too few shingles with all others together to reach the threshold.
+
+    ``common`` counts a document's shingles that any other open member has, which bounds
+    its intersection with each. In a large group of loosely related texts most go here.
+    """
+    ids = members.select(F.col("rep").alias("doc_id")).distinct()
+    shingles = texts.join(ids, "doc_id").mapInArrow(_shingle_rows, "rep long, shingle long")
+    owned = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("rep").alias("rep")).where("n = 1")
+    alone = owned.groupBy("rep").agg(F.count("*").alias("alone"))
+    sizes = shingles.groupBy("rep").agg(F.count("*").alias("size"))
+    bounds = sizes.join(alone, "rep", "left").select("rep", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+    able = members.join(materialize(bounds, "minhash-bounds"), "rep").where(F.col("common") >= threshold * F.col("size"))
+    smallest = able.groupBy("key").agg(F.min("size").alias("least"))
+    other = F.greatest("least", "common")  # no smaller partner could share as much
+    return (able.join(smallest, "key").where(F.col("common") >= threshold * (F.col("size") + other - F.col("common")))
+            .drop("least"))
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for words in chunks(batch.column("text"), lower=True):
+            shingles, bounds = shingle_sets(words, SHINGLE_WORDS)
+            ids = batch.column("doc_id").to_numpy()[words.rows]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, np.diff(bounds))), pa.array(shingles.view(np.int64))],
+                                             names=["rep", "shingle"])
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
     one = texts.select(F.col("doc_id").alias("rep"), F.col("text").alias("text_b"))
