@@ -82,3 +82,13 @@ def test_without_edits_equals_live_counters(spark, sf001):
     got = state_as_of(writes, no_edits).select("key", "field", "value")
     want = counters.live_counters(writes).select("key", "field", "value")
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_key_deleted_and_set_at_one_instant_starts_empty(spark):
+    t = dt.datetime(2026, 3, 1, 10)
+    writes = spark.createDataFrame([(1, 1, t - dt.timedelta(hours=1), "A-1", "old", "5")],
+                                   "write_id BIGINT, batch_id BIGINT, written_at TIMESTAMP, key STRING, field STRING, delta STRING")
+    edits = spark.createDataFrame([(1, t, "set", "A-1", "before", "1", None), (2, t, "delete_key", "A-1", None, None, None),
+                                   (3, t, "set", "A-1", "new", "7", None)],
+                                  "edit_id BIGINT, edited_at TIMESTAMP, op STRING, key STRING, field STRING, value STRING, ttl_seconds BIGINT")
+    assert [(r.field, int(r.value)) for r in state_as_of(writes, edits).collect()] == [("new", 7)]

@@ -93,7 +93,8 @@ def test_export_sets_absolute_values_and_expiry(spark, sf0001, tmp_path):
     export_counters(rows, functools.partial(FileBackedStore, str(twice)))
     first, ttl = _replay(str(once))
     assert _replay(str(twice)) == (first, ttl)
-    want = {(r["key"], r["field"]): str(r["value"]) for r in rows.collect()}
+    # Readers parse whole numbers; only the daily amount has decimals.
+    want = {(r["key"], r["field"]): f"{r['value']:.2f}" if r["field"] == "money" else f"{r['value']:.0f}" for r in rows.collect()}
     got = {(k, f): v for k, fields in first.items() for f, v in fields.items()}
     assert got == want
     assert set(ttl) == {k for k, _ in want} and set(ttl.values()) == {172800}

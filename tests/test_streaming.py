@@ -16,6 +16,7 @@ from topuplens.streaming.kpi_stream import (
     KpiBatchWriter, batch_input_sizes, committed_rejects, roll_up, running_totals, start_kpi_stream,
 )
 from topuplens.streaming.store import BatchStore
+from topuplens.streaming.windows import latest_rows, tumbling_windows
 from tests.fixtures import GOOD, LOG_DDL
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -210,13 +211,30 @@ def test_failure_alerts_clear_when_late_rows_recover_a_minute(spark, scratch, tm
     assert after.count() == 0
 
 
-def test_window_updates_roll_up_without_changing_values(spark, landed, scratch):
-    from topuplens.streaming.windows import roll_up_updates, tumbling_windows
+def test_window_updates_hold_the_totals_after_each_batch(spark, landed, scratch):
     folder, _ = landed
     root = f"{scratch}/out"
-    before = spark_rows(jobs.tumbling(spark, _stream(spark, folder, files=2), root))
-    assert roll_up_updates(spark, root, ["window_size", "window_start"]) is not None
-    assert_same_rows(spark_rows(tumbling_windows(spark, root)), before)
+    final = jobs.tumbling(spark, _stream(spark, folder, files=2), root)
+    latest = latest_rows(spark, root, ["window_size", "window_start"])
+    assert_same_rows(spark_rows(latest.select(*final.columns)), spark_rows(final))
+    roll_up(spark, root)
+    assert_same_rows(spark_rows(tumbling_windows(spark, root)), spark_rows(latest.select(*final.columns)))
+
+
+def test_uneven_backlogs_lose_no_record(spark, scratch, tmp_path):
+    """One topic ten days behind the other, files in any order, and a copy landed days later."""
+    folder = str(tmp_path / "uneven")
+    t0 = dt.datetime(2026, 3, 2, 10)
+    good = _msg("20260302100000000", "20260302100000500", "0000")
+    old = [("a", 0, k, t0 + dt.timedelta(days=k), None, good) for k in range(10)]
+    new = [("b", 0, k, t0 + dt.timedelta(days=9, hours=2 * k), None, good) for k in range(10)]
+    for part in (new[:5], old[:4], new[5:] + old[:1], old[4:], [(*old[2][:3], *old[2][3:])], new[:2]):
+        spark.createDataFrame(part, LOG_DDL).coalesce(1).write.mode("append").parquet(folder)
+    root = f"{scratch}/out"
+    run = jobs.run_to_end(start_kpi_stream(_stream(spark, folder, files=1), root, available_now=True))
+    assert len(batch_input_sizes(run)) >= 5
+    daily = jobs.daily_rows(running_totals(spark, root)).collect()
+    assert [(r.day, r.total) for r in daily] == [("20260302", 20)]
 
 
 def test_watermark_frees_state_and_reports_drops(spark, landed, scratch):

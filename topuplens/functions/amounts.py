@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # Half-up rounding to two places depends only on the third decimal digit,
 # so the text is cut after three decimals before an exact decimal cast.
 _THREE_DECIMALS = r"^([+-]?[0-9]+(\.[0-9]{0,3})?)"

@@ -10,27 +10,28 @@ from pyspark.sql import types as T
 LOG_FIELDS = ("serviceName", "bussinessRst", "chargefee", "requestId",
               "receiveNotifyTime", "provinceCode")
 
-CORRUPT_FIELD = "_corrupt_record"
+# A bare JSON number as the value of one of these keys.
+_BARE_NUMBER = (r'("(?:' + "|".join(LOG_FIELDS) + r')"\s*:\s*)'
+                r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
 
-# Every field is declared as text, so quoted and bare JSON numbers both arrive as their text.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in LOG_FIELDS]
-    + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+# Every field is declared as text, and the message is read as the only element of an array,
+# so that text after it, or a second object, is an error rather than ignored.
+PAYLOAD_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS]))
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def decode_payload(value: Column | str = "value") -> Column:
     """Parse the message text into a struct of the six text fields plus ``corrupt``.
 
-    ``corrupt`` is true when the text is null, empty, not JSON, or JSON that is
-    not an object (array, scalar or ``null``); the six fields are then null.
-    A bare JSON number keeps its literal text through Jackson's number
-    rendering (``10.6`` stays ``10.6``; exponent forms are rendered as doubles).
+    ``corrupt`` is true when the text is null, empty, not JSON, or anything but one
+    object; the six fields are then null. Bare numbers are quoted before parsing, which
+    keeps their literal text (``10.60``, ``1e5``).
     """
     value = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(value, PAYLOAD_SCHEMA, _PARSE_OPTIONS)
-    corrupt = value.isNull() | parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull()
-    fields = [F.when(~corrupt, parsed[name]).alias(name) for name in LOG_FIELDS]
+    quoted = F.regexp_replace(value, _BARE_NUMBER, '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), PAYLOAD_SCHEMA, _PARSE_OPTIONS)
+    message = F.get(parsed, F.lit(0))
+    corrupt = F.coalesce((F.size(parsed) != 1) | message.isNull(), F.lit(True))
+    fields = [F.when(~corrupt, message[name]).alias(name) for name in LOG_FIELDS]
     return F.struct(corrupt.alias("corrupt"), *fields)

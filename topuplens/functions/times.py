@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SEVENTEEN_DIGITS_PREFIX = r"^[0-9]{17}"
-_SEVENTEEN_DIGITS = r"^[0-9]{17}$"
+_SEVENTEEN_DIGITS = r"^[0-9]{17}\z"
 
 
 def _text(col: Column | str) -> Column:

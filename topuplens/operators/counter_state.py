@@ -30,7 +30,7 @@ from topuplens.sources.tables import read_counter_edits, read_counter_writes
 RANK_WRITE, RANK_EDIT = 0, 1
 _MICROS = 1_000_000
 
-LIFETIME_SCHEMA = "key STRING, born_us BIGINT, deadline_us BIGINT, live BOOLEAN"
+LIFETIME_SCHEMA = "key STRING, born_us BIGINT, born_rank INT, born_id BIGINT, deadline_us BIGINT, live BOOLEAN"
 
 
 def journal_events(writes: DataFrame, edits: DataFrame) -> DataFrame:
@@ -50,18 +50,18 @@ def _lifetime(as_of_us: int, ttl_us: int):
     def replay(events: pd.DataFrame) -> pd.DataFrame:
         events = events.sort_values(["t_us", "rank", "id"], kind="mergesort")
         alive, born, deadline = False, None, None
-        for t, op, ttl in zip(events["t_us"], events["op"], events["ttl"]):
+        for t, rank, event_id, op, ttl in zip(*(events[c] for c in ("t_us", "rank", "id", "op", "ttl"))):
             if t > as_of_us:
                 break
             if alive and deadline is not None and t > deadline:
                 alive = False
             if op == "incr":
                 if not alive:
-                    alive, born = True, t
+                    alive, born = True, (t, rank, event_id)
                 deadline = t + ttl_us
             elif op == "set":
                 if not alive:
-                    alive, born, deadline = True, t, None
+                    alive, born, deadline = True, (t, rank, event_id), None
                 if not pd.isna(ttl):
                     deadline = t + int(ttl) * _MICROS
             elif op == "expire":
@@ -70,9 +70,10 @@ def _lifetime(as_of_us: int, ttl_us: int):
             elif op == "delete_key":
                 alive, born, deadline = False, None, None
         live = alive and (deadline is None or as_of_us <= deadline)
-        return pd.DataFrame({"key": [events["key"].iloc[0]], "born_us": [born if live else None],
-                             "deadline_us": [deadline if live else None], "live": [live]},
-                            ).astype({"born_us": "Int64", "deadline_us": "Int64"})
+        born_us, born_rank, born_id = born if live else (None, None, None)
+        return pd.DataFrame({"key": [events["key"].iloc[0]], "born_us": [born_us], "born_rank": [born_rank],
+                             "born_id": [born_id], "deadline_us": [deadline if live else None], "live": [live]},
+                            ).astype({c: "Int64" for c in ("born_us", "born_rank", "born_id", "deadline_us")})
     return replay
 
 
@@ -101,9 +102,11 @@ def state_as_of(writes: DataFrame, edits: DataFrame, as_of=None,
     live = key_lifetimes(events, as_of_us, ttl_seconds).filter("live")
     fields = events.filter(F.col("op").isin("incr", "set", "delete_field")) \
         .filter(F.col("t_us") <= as_of_us) \
-        .join(live.select("key", "born_us", "deadline_us"), "key") \
-        .filter(F.col("t_us") >= F.col("born_us"))
+        .join(live.drop("live"), "key")
     order = F.struct("t_us", "rank", "id")
+    # A key deleted and set again at one instant starts empty, so the whole order counts, not just the time.
+    fields = fields.filter(order >= F.struct(F.col("born_us").alias("t_us"), F.col("born_rank").alias("rank"),
+                                             F.col("born_id").alias("id")))
     is_abs = F.col("op").isin("set", "delete_field")
     # Last absolute write per field: an aggregation (partial per task), joined back.
     last_abs = fields.filter(is_abs).groupBy("key", "field").agg(F.max(order).alias("_last_abs"))

@@ -223,23 +223,16 @@ def counter_delete(spark: SparkSession, root: str) -> DataFrame:
 # Journal replay and consistency checks
 
 
-def first_attempt_writes(writes: DataFrame) -> DataFrame:
-    """Keep only each batch's rows at its earliest written_at (a rerun batch counts once).
+def replayed_totals(writes: DataFrame) -> DataFrame:
+    """Totals per (key, field) with batches written twice counted once; expiry ignored.
 
-    The earliest instant per batch is an aggregation (partial per task), joined
-    back as an equi-join: a very large batch becomes one skewed join key, which
-    adaptive execution splits, rather than one window partition in one task.
+    A field that only a repeated attempt wrote is listed with value 0.
     """
-    firsts = writes.groupBy("batch_id").agg(F.min("written_at").alias("written_at"))
-    return writes.join(firsts, ["batch_id", "written_at"], "left_semi")
-
-
-def replayed_totals(writes: DataFrame) -> DataFrame:
-    """Totals per (key, field) with batches written twice counted once; expiry ignored."""
-    kept = first_attempt_writes(writes)
-    return kept.groupBy("key", "field").agg(
-        F.sum(F.col("delta").cast(VALUE_TYPE)).cast(VALUE_TYPE).alias("value"),
-        F.countDistinct("batch_id").cast("bigint").alias("batches"))
+    firsts = writes.groupBy("batch_id").agg(F.min("written_at").alias("_first"))
+    counted = F.col("written_at") == F.col("_first")
+    return writes.join(firsts, "batch_id").groupBy("key", "field").agg(
+        F.coalesce(F.sum(F.when(counted, F.col("delta").cast(VALUE_TYPE))), F.lit(0)).cast(VALUE_TYPE).alias("value"),
+        F.countDistinct(F.when(counted, F.col("batch_id"))).cast("bigint").alias("batches"))
 
 
 def journal_replay_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ def forecast_success_rates(hourly: DataFrame, half_life: float = HALF_LIFE_DAYS,
     per_hour = weighted.groupBy("province", "hour").agg(
         F.sum("wt").alias("wt"), F.sum("ws").alias("ws"), F.countDistinct("_d").alias("days_seen"))
     per_province = weighted.groupBy("province").agg(
-        (F.sum("ws") / F.sum("wt")).alias("prior"))
+        F.try_divide(F.sum("ws"), F.sum("wt")).alias("prior"))
     # Every hour of every province seen: hours without history fall back to the province rate.
     grid = hour_grid(per_province.select(F.col("province").alias("day"))).withColumnRenamed("day", "province")
     joined = grid.join(per_hour, ["province", "hour"], "left").join(per_province, "province")

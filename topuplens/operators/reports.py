@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topuplens.functions.times import arrival_day, latency_ms, notify_time
-from topuplens.operators.dimensions import name_provinces, province_dim_table
+from topuplens.operators.dimensions import name_provinces, province_dim_table, shareable
 from topuplens.operators.facts import CLASSIFIED_SQL, facts_query, with_facts
 from topuplens.operators.kpis import (
     MONEY_TOTAL_TYPE, daily_kpis, hourly_kpis, minute_kpis, named_province_successes,
@@ -75,9 +75,9 @@ def province_share_daily(spark: SparkSession, root: str) -> DataFrame:
 def selection_shares(selection: DataFrame) -> DataFrame:
     """Each selected region's percentage of the selection's total value (map tooltip)."""
     chosen = selection.filter(F.col("selected"))
-    total = F.sum("region_value").over(Window.partitionBy())
-    return chosen.select("region_name", "region_value",
-                         (F.lit(100.0) * F.col("region_value") / total).alias("pct"))
+    total = chosen.agg(F.sum("region_value").alias("_total"))  # one row
+    return chosen.crossJoin(F.broadcast(total)).select(
+        "region_name", "region_value", F.try_divide(F.lit(100.0) * F.col("region_value"), "_total").alias("pct"))
 
 
 def selection_share(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def province_selection_share(spark: SparkSession, root: str) -> DataFrame:
                                      province_dim_table(spark, root))
     chosen = read_map_selection(spark, root).filter(F.col("selected")) \
         .select(F.col("region_name").alias("province")).distinct()
-    kept = named.join(F.broadcast(chosen), "province", "left_semi")
+    kept = named.join(shareable(chosen), "province", "left_semi")
     return kept.select("day", "province", "succ", day_shares("succ", 100.0).alias("pct"))
 
 

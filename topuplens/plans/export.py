@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from topuplens.operators.counters import KEY_TTL_SECONDS, counter_layout
 
 
+def stored_text(key: str, field: str, value) -> str:
+    """Counters as readers parse them: whole numbers, but for the daily amount."""
+    return str(value) if key.startswith("A-") and field == "money" else str(int(value))
+
+
 def push_partition(rows: Iterable, connect: Callable[[], object], ttl_seconds: int) -> None:
     """Write one partition's counters through a single connection.
 
@@ -24,7 +29,7 @@ def push_partition(rows: Iterable, connect: Callable[[], object], ttl_seconds: i
     sink = client.pipeline() if hasattr(client, "pipeline") else client
     keys = set()
     for row in rows:
-        sink.hset(row["key"], row["field"], str(row["value"]))
+        sink.hset(row["key"], row["field"], stored_text(row["key"], row["field"], row["value"]))
         keys.add(row["key"])
     for key in keys:
         sink.expire(key, ttl_seconds)

@@ -8,10 +8,10 @@ the batch is written. A batch that runs again replaces its own partition, so
 totals never count it twice, and late records simply add to their own request
 day, hour and minute in whatever batch they arrive.
 
-The only Spark-held state is landing deduplication: a record landed twice has
-the same (topic, partition, offset) and arrival time, so it is dropped against
-a watermark on arrival time, which frees the state as the bus moves on. Request
-time plays no part in it, so nothing is dropped for being late.
+A record landed twice has the same (topic, partition, offset). The bus itself
+delivers each offset once per checkpoint; over landed files, every batch's record
+keys are stored beside its outputs and later copies are left out. There is no
+watermark, so partitions with a backlog may lag behind others by any time.
 """
 
 from __future__ import annotations
@@ -24,27 +24,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from topuplens.functions.times import arrival_day
 from topuplens.operators.facts import FACT_COLUMNS, fact_columns
-from topuplens.operators.kpis import KPI_ALL_COLUMNS, all_kpis, merge_kpi_sums
+from topuplens.operators.kpis import (
+    KPI_ALL_COLUMNS, LEVEL_PROVINCE, MONEY_TOTAL_TYPE, all_kpis, merge_kpi_sums,
+)
 from topuplens.operators.records import (
     NOTIFY_SERVICE, STATUS_FACT, STATUS_OTHER, STATUS_REJECT, SUCCESS_CODE, classify,
 )
 from topuplens.sources.tables import LOG_KEY
-from topuplens.streaming.store import BatchStore
+from topuplens.streaming.store import COMMITS, BatchStore
 
 # Micro-batch interval of the live job.
 TRIGGER_INTERVAL = "2 seconds"
-# How far arrival times of one micro-batch may spread across bus partitions.
-DEDUP_DELAY = "2 hours"
 
-SUMS, REJECTS = "sums", "rejects"
+SUMS, REJECTS, UPDATES = "sums", "rejects", "updates"
+REJECT_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, value STRING, "
+                 "reject_reason STRING, arrival_day STRING")
 REJECT_COLUMNS = [*LOG_KEY, "kafka_ts", "value", "reject_reason", "arrival_day"]
 
 
-def landed_once(records: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop records landed twice (same key and arrival time) with bounded state."""
-    return records.withWatermark("kafka_ts", delay).dropDuplicates([*LOG_KEY, "kafka_ts"])
-
-
 def tag_records(records: DataFrame, service: str = NOTIFY_SERVICE,
                 success_code: str = SUCCESS_CODE) -> DataFrame:
     """Classify records and keep facts and rejects in one narrow row shape."""
@@ -66,23 +63,56 @@ def rejects_of(tagged: DataFrame) -> DataFrame:
 
 
 class KpiBatchWriter:
-    """``foreachBatch`` function: parse the batch once, write sums and rejects, then commit."""
+    """``foreachBatch`` function: parse the batch once, write sums and rejects, then commit.
+
+    ``copies`` tells whether the source can hold a record twice. ``report`` may turn the
+    totals that a batch changed (see :func:`changed_totals`) into rows kept as its updates.
+    """
 
     def __init__(self, store: BatchStore, service: str = NOTIFY_SERVICE,
-                 success_code: str = SUCCESS_CODE):
+                 success_code: str = SUCCESS_CODE, copies: bool = True,
+                 report: Callable[[DataFrame], DataFrame] | None = None):
         self.store = store
         self.service = service
         self.success_code = success_code
+        self.copies = copies
+        self.report = report
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         attempt = self.store.new_attempt()
+        source = batch.select(*LOG_KEY, "kafka_ts", "value").persist()  # read once, whatever follows
+        batch = self.store.first_landings(source, batch_id) if self.copies else source
         tagged = tag_records(batch, self.service, self.success_code).persist()
         try:
             self.store.write(all_kpis(facts_of(tagged)), SUMS, batch_id, attempt)
             self.store.write(rejects_of(tagged), REJECTS, batch_id, attempt)
+            if self.report:
+                changed = changed_totals(batch.sparkSession, self.store, batch_id, attempt)
+                self.store.write(self.report(changed), UPDATES, batch_id, attempt)
             self.store.commit(batch.sparkSession, batch_id, attempt)
         finally:
             tagged.unpersist()
+            source.unpersist()
+
+
+def changed_totals(spark: SparkSession, store: BatchStore, batch_id: int, attempt: str) -> DataFrame:
+    """Days, hours and minutes that a batch adds to, with totals before and after it."""
+    keys = ["grouping_id", "day", "_hour", "_minute"]
+    measures = ["total", "succ", "money", "cost_ms"]
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return (rows.filter(F.col("grouping_id") != LEVEL_PROVINCE)
+                .select("grouping_id", F.col("day").cast("string").alias("day"), F.coalesce("hour", F.lit("")).alias("_hour"),
+                        F.coalesce("minute", F.lit("")).alias("_minute"), *measures))
+
+    own = store.written(spark, SUMS, KPI_ALL_SCHEMA).filter((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
+    before = keyed(running_totals(spark, store.root, upto_batch=batch_id - 1))
+    before = before.select(*keys, *[F.col(m).alias(f"old_{m}") for m in measures])
+    old = {m: F.coalesce(f"old_{m}", F.lit(0)) for m in measures}
+    return keyed(own).join(before, keys, "left").select(
+        "grouping_id", "day", F.nullif("_hour", F.lit("")).alias("hour"), F.nullif("_minute", F.lit("")).alias("minute"),
+        *[old[m].alias(f"old_{m}") for m in measures],
+        *[(F.col(m) + old[m]).cast(MONEY_TOTAL_TYPE if m == "money" else "bigint").alias(m) for m in measures])
 
 
 def start_stream(records: DataFrame, store: BatchStore,
@@ -100,7 +130,7 @@ def start_stream(records: DataFrame, store: BatchStore,
 
 
 def start_kpi_stream(records: DataFrame, output_root: str, available_now: bool = False,
-                     trigger_interval: str = TRIGGER_INTERVAL, dedup_delay: str = DEDUP_DELAY,
+                     trigger_interval: str = TRIGGER_INTERVAL,
                      writer: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Run the four KPI families on every micro-batch of landed records.
 
@@ -108,7 +138,7 @@ def start_kpi_stream(records: DataFrame, output_root: str, available_now: bool =
     tests); otherwise the query triggers every ``trigger_interval``.
     """
     store = BatchStore(output_root)
-    return start_stream(landed_once(records, dedup_delay), store,
+    return start_stream(records, store,
                         writer or KpiBatchWriter(store), available_now, trigger_interval)
 
 
@@ -123,10 +153,10 @@ def _empty_kpis(spark: SparkSession) -> DataFrame:
 def running_totals(spark: SparkSession, output_root: str, upto_batch: int | None = None) -> DataFrame:
     """Totals so far: the latest snapshot plus every committed batch after it."""
     store = BatchStore(output_root)
-    if not store.has_table(spark, SUMS):
+    if not store.has_table(spark, SUMS) or not store.has_table(spark, COMMITS):
         return _empty_kpis(spark)
     version = store.latest_snapshot_version(spark)
-    parts = store.committed(spark, SUMS, after_batch=version)
+    parts = store.committed(spark, SUMS, after_batch=version, schema=KPI_ALL_SCHEMA)
     if upto_batch is not None:
         parts = parts.filter(F.col("batch_id") <= upto_batch)
     parts = parts.select(*KPI_ALL_COLUMNS)
@@ -156,7 +186,7 @@ def roll_up(spark: SparkSession, output_root: str) -> int | None:
 
 def committed_rejects(spark: SparkSession, output_root: str) -> DataFrame:
     store = BatchStore(output_root)
-    return store.committed(spark, REJECTS).select(*REJECT_COLUMNS, "batch_id")
+    return store.committed(spark, REJECTS, schema=REJECT_SCHEMA).select(*REJECT_COLUMNS, "batch_id")
 
 
 def batch_input_sizes(query: StreamingQuery) -> list[int]:
