@@ -6,17 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm.components import connected_components
+from topuplens.llm.scratch import discard
 from topuplens.llm.words import chunks, mix, shingle_sets
 from topuplens.session import materialize
 
 SHINGLE_WORDS = 5
 #: 20 bands of 4 coordinates miss a pair at similarity 0.85 with probability 4e-7, at 0.8 with 3e-5.
 BANDS, BAND_ROWS = 20, 4
-PIVOT_GROWTH = 4  # pivots tried in a bucket grow by this factor from round to round
+BLOCK_COST, ROW_COST = 200_000, 200  # shingles in a block on average; each text counts as some more
+COLUMNS = 4096  # shingles whose owners are compared at once
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
@@ -36,9 +38,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     Method: all signature coordinates come from two permutations of the 64-bit
     shingle hashes, the second shifted circularly by one more for each coordinate.
     Documents with equal sets collapse to one representative first, so copies are
-    never paired. In each bucket of a band, a few central pivots are compared with
-    the other members on their full sets; buckets whose members are not yet in one
-    class go on with further pivots until each pair across classes is checked.
+    never paired. In each bucket of a band, the most central text is compared with
+    the other members on their full sets. Where these are not in one class then, they
+    are compared block by block, without a row per pair.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = materialize(docs.mapInArrow(
@@ -98,80 +100,92 @@ def _bucket_members(signed: DataFrame, sets: DataFrame) -> DataFrame:
     """Representatives in band buckets of two or more, with how crowded their buckets are."""
     keys = (signed.join(sets.select(F.col("rep").alias("doc_id"), "set_a", "set_b"),
                         ["doc_id", "set_a", "set_b"], "left_semi")
-            .select(F.col("doc_id").alias("rep"), F.explode("bands").alias("key")).distinct())
+            .select(F.col("doc_id").alias("rep"), "n_shingles", F.explode("bands").alias("key")).distinct())
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(keys.join(crowded, "key"), "minhash-buckets")
     central = members.groupBy("rep").agg(F.sum("n").alias("weight"))
-    return materialize(members.drop("n").join(central, "rep"), "minhash-buckets")
+    weighted = materialize(members.drop("n").join(central, "rep"), "minhash-buckets")
+    discard(members)
+    return weighted
 
 
 def _verified_links(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Links between representatives, complete up to their classes."""
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
     texts = materialize(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "minhash-texts")
-    unbounded = F.lit(None).cast("long")
-    open_members = members.withColumns({"class": F.col("rep"), "size": unbounded, "common": unbounded})
-    links, tried, pivots = None, None, 1
-    while True:
-        # The most central members not yet used; each task keeps only that many before the shuffle.
-        fresh = open_members if tried is None else open_members.join(tried, ["key", "rep"], "left_anti")
-        central = Window.partitionBy("key").orderBy(F.desc("weight"), "rep")
-        chosen = materialize(fresh.withColumn("place", F.row_number().over(central)).where(F.col("place") <= pivots)
-                             .select("key", F.col("rep").alias("pivot"), F.col("class").alias("pivot_class"),
-                                     F.col("size").alias("pivot_size"), F.col("common").alias("pivot_common")), "minhash-pivots")
-        common = F.least("common", "pivot_common")
-        possible = F.coalesce(common >= threshold * (F.col("size") + F.col("pivot_size") - common), F.lit(True))
-        pairs = (open_members.join(chosen, "key").where(F.col("class") != F.col("pivot_class")).where(possible)
-                 .select("pivot", "rep").distinct())
-        found = materialize(_similar(pairs, texts, threshold), "minhash-links")
-        links = found if links is None else links.unionByName(found)
-        used = chosen.select("key", F.col("pivot").alias("rep"))
-        tried = used if tried is None else tried.unionByName(used)
-        classes = connected_components(links).withColumnRenamed("id", "rep")
-        now = (open_members.select("key", "rep", "weight").join(classes, "rep", "left")
-               .withColumn("class", F.coalesce("component", "rep")).drop("component"))
-        open_members = materialize(_able_to_link(materialize(_split(now, tried), "minhash-open"), texts, threshold), "minhash-open")
-        open_members = materialize(_split(open_members, tried), "minhash-open")
-        if open_members.isEmpty():
-            return links
-        pivots *= PIVOT_GROWTH
-
-
-def _split(members: DataFrame, tried: DataFrame) -> DataFrame:
-    """Members of buckets that hold several classes and a member not yet used as pivot."""
-    untried = members.join(tried.withColumn("used", F.lit(True)), ["key", "rep"], "left")
-    split = (untried.groupBy("key").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"), F.count_if(F.col("used").isNull()).alias("left"))
-        .where("low < high and left > 0").select("key"))
-    return members.join(split, "key", "left_semi")
-
-
-def _able_to_link(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Drop members that share too few shingles with all others together to reach the threshold.
-
-    ``common`` counts a document's shingles that any other open member has, which bounds
-    its intersection with each. In a large group of loosely related texts most go here.
+    pivots = members.groupBy("key").agg(F.min_by("rep", F.struct(-F.col("weight"), "rep")).alias("pivot"))
+    others = materialize(members.join(pivots, "key").where("rep <> pivot").drop("weight"), "minhash-others")
+    discard(members)
+    near = materialize(_similar(others.select("pivot", "rep").distinct(), texts, threshold), "minhash-links")
+    classes = connected_components(near).withColumnRenamed("id", "rep")
+    others = others.join(classes, "rep", "left").select(
+        "key", "rep", F.coalesce("component", "rep").alias("class"), (F.col("n_shingles") + ROW_COST).alias("cost"))
+    others = materialize(others, "minhash-others")
+    rest = materialize(_block_links(others, texts, threshold), "minhash-links")
+    discard(texts)
+    return near.unionByName(rest)
+
+
+def _block_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between members of a bucket that are not yet in one class.
+
+    Only members outside a bucket's largest class have to be compared with the others.
+    Both sides are cut into blocks of bounded size, and a task compares two blocks.
     """
-    ids = members.select(F.col("rep").alias("doc_id")).distinct()
-    shingles = texts.join(ids, "doc_id").mapInArrow(_shingle_rows, "rep long, shingle long")
-    owned = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("rep").alias("rep")).where("n = 1")
-    alone = owned.groupBy("rep").agg(F.count("*").alias("alone"))
-    sizes = shingles.groupBy("rep").agg(F.count("*").alias("size"))
-    bounds = sizes.join(alone, "rep", "left").select("rep", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
-    able = members.join(materialize(bounds, "minhash-bounds"), "rep").where(F.col("common") >= threshold * F.col("size"))
-    smallest = able.groupBy("key").agg(F.min("size").alias("least"))
-    other = F.greatest("least", "common")  # no smaller partner could share as much
-    return (able.join(smallest, "key").where(F.col("common") >= threshold * (F.col("size") + other - F.col("common")))
-            .drop("least"))
-
-
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in chunks(batch.column("text"), lower=True):
-            shingles, bounds = shingle_sets(words, SHINGLE_WORDS)
-            ids = batch.column("doc_id").to_numpy()[words.rows]
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, np.diff(bounds))), pa.array(shingles.view(np.int64))],
-                                             names=["rep", "shingle"])
+    sizes = members.groupBy("key", "class").agg(F.sum("cost").alias("cost"))
+    blocks = sizes.groupBy("key").agg(F.sum("cost").alias("all"), F.max(F.struct("cost", "class")).alias("top"))
+    blocks = blocks.where(F.col("all") > F.col("top.cost")).select(
+        "key", F.col("top.class").alias("top"), F.ceil(F.col("all") / BLOCK_COST).alias("n_all"),
+        F.ceil((F.col("all") - F.col("top.cost")) / BLOCK_COST).alias("n_few"))
+    dealt = members.join(blocks, "key")
+
+    def side(own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64("rep"), F.col(f"n_{own}")).alias(own)
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{other}") - 1)).alias(other)
+        return dealt.select("key", "rep", F.lit(own == "few").alias("is_few"), "class", "top", place, every)
+
+    rows = side("few", "all").where("class <> top").unionByName(side("all", "few"))
+    rows = rows.join(texts.withColumnRenamed("doc_id", "rep"), "rep").select("key", "few", "all", "rep", "is_few", "text")
+    return rows.groupBy("key", "few", "all").applyInArrow(
+        lambda block: _classes_of_block(block, round(threshold * 1000)), "a long, b long")
+
+
+def _classes_of_block(block: pa.Table, per_mille: int) -> pa.Table:
+    """Compare the few with all members of a block; link each to the first of its class."""
+    ids, first, row = np.unique(block.column("rep").to_numpy(), return_index=True, return_inverse=True)
+    few = np.zeros(len(ids), dtype=bool)
+    every = few.copy()
+    is_few = block.column("is_few").to_numpy()
+    few[row[is_few]], every[row[~is_few]] = True, True
+    found = [shingle_sets(words, SHINGLE_WORDS) for words in
+             chunks(block.column("text").take(pa.array(first)).combine_chunks(), lower=True)]
+    size = np.concatenate([np.diff(bounds) for _, bounds in found])
+    owner = np.repeat(np.arange(len(ids)), size)
+    code = np.unique(np.concatenate([shingles for shingles, _ in found]), return_inverse=True)[1]
+    while True:  # leave out shingles of one text alone, then texts with too few others for any link
+        shared = np.bincount(code)[code] > 1
+        able = np.bincount(owner[shared], minlength=len(ids)) * 1000 >= per_mille * size
+        stay = shared & able[owner]
+        if stay.all():
+            break
+        owner, code = owner[stay], code[stay]
+    few, every = np.flatnonzero(few & able), np.flatnonzero(every & able)
+    common = np.zeros((len(few), len(every)))
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], np.unique(code[order], return_inverse=True)[1]
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
+        part = slice(*np.searchsorted(code, [low, low + COLUMNS]))
+        has = np.zeros((len(ids), COLUMNS), dtype=np.float32)
+        has[owner[part], code[part] - low] = 1
+        common += has[few] @ has[every].T
+    linked = common * 1000 >= per_mille * (size[few][:, None] + size[every] - common)
+    label, before = np.arange(len(ids)), None
+    while len(few) and len(every) and not np.array_equal(label, before):
+        before = label.copy()
+        label[few] = np.minimum(label[few], np.where(linked, label[every], len(ids)).min(axis=1))
+        label[every] = np.minimum(label[every], np.where(linked, label[few][:, None], len(ids)).min(axis=0))
+    moved = label != np.arange(len(ids))
+    return pa.table({"a": ids[moved], "b": ids[label[moved]]})
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
