@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topuplens.llm.words import mix
 
 COORDINATES = 128
+PHRASES = 4096  # phrases permuted at once
 _FACTORS = np.random.default_rng(3).integers(0, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BUCKETS = 2000  # ranges of ids, at most, in which neighbours are paired
 
@@ -35,7 +36,8 @@ def signature(text: str) -> np.ndarray:
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(p) for p in phrases(text)), np.uint64)
     if not len(hashes):
         return np.zeros(COORDINATES, dtype=np.uint16)
-    smallest = np.array([np.min(hashes * factor) for factor in _FACTORS])
+    smallest = np.min([np.multiply.outer(_FACTORS, hashes[low:low + PHRASES]).min(axis=1)
+                       for low in range(0, len(hashes), PHRASES)], axis=0)
     return (mix(smallest) & np.uint64(0xFFFF)).astype(np.uint16)
 
 
