@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
+from topuplens.llm import near_duplicates as near_duplicates_module
 from topuplens.llm.components import connected_components
 from topuplens.llm.near_duplicates import drop_near_duplicates, near_duplicates
 
@@ -46,6 +48,18 @@ def test_classes_equal_all_pairs(make):
     assert [r.kept for r in rows] == [r.component_id == r.doc_id for r in rows]
 
 
+def test_large_group_near_the_threshold(make, monkeypatch):
+    """Most texts lie just below the threshold to each other, so buckets stay open and are cut into blocks."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_COST", 3000)
+    base, rng = prose(30, 150), random.Random(4)
+    texts = [edited(base, rng.sample(range(150), rng.choice([1, 2, 2, 3]))) for _ in range(90)]
+    texts = [" ".join(w if not w.startswith("new") else f"{w}x{k // 2}" for w in t.split()) for k, t in enumerate(texts)]
+    rows = near_duplicates(make(texts), threshold=0.9).orderBy("doc_id").collect()
+    expected = brute(texts, 0.9)
+    assert 10 < len({label for _, label in expected}) < 90
+    assert [(r.n_shingles, r.component_id) for r in rows] == expected
+
+
 def test_odd_rows(make, odd_texts):
     docs = make(odd_texts, clash=True)
     rows = near_duplicates(docs).collect()
