@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from topuplens.operators import counters, dimensions, facts, kpis, offsets, records, reports
+from topuplens.operators import counters, dimensions, facts, incidents, kpis, offsets, records, reports
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -62,6 +62,9 @@ CASES = [
     ("province_minute_kpis", reports.province_minute_kpis, reports.PROVINCE_MINUTE_KPIS_SQL),
     ("offset_start_positions", offsets.offset_start_positions, offsets.OFFSET_START_POSITIONS_SQL),
     ("consumer_lag", offsets.consumer_lag, offsets.CONSUMER_LAG_SQL),
+    ("landing_gaps", offsets.landing_gaps, offsets.LANDING_GAPS_SQL),
+    ("counter_drift", counters.counter_drift, counters.COUNTER_DRIFT_SQL),
+    ("failure_incidents", incidents.failure_incidents, incidents.FAILURE_INCIDENTS_SQL),
 ]
 
 

@@ -15,6 +15,8 @@ store's contents be rebuilt and queried in bulk, as joins and aggregations.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from topuplens.session import fresh_work_dir
 from topuplens.functions.times import arrival_day
 from topuplens.operators.facts import facts_query, with_facts
 from topuplens.operators.kpis import (
-    LEVEL_DAILY, LEVEL_HOURLY, LEVEL_MINUTE, LEVEL_PROVINCE, all_kpis,
+    LEVEL_DAILY, LEVEL_HOURLY, LEVEL_MINUTE, LEVEL_PROVINCE, all_kpis, daily_kpis,
 )
 from topuplens.sources.tables import (
     read_counter_edits, read_counter_requests, read_counter_writes,
@@ -271,6 +273,46 @@ def counter_family_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return reconcile_families(replayed_totals(read_counter_writes(spark, root)))
 
 
+# What each counter family holds of a day: family, measure, rule for its fields, daily KPI.
+FAMILY_MEASURES = (
+    ("A", "total", r"^total\z", "total"), ("A", "succ", r"^succ\z", "succ"),
+    ("A", "money", r"^money\z", "money"), ("A", "cost", r"^cost\z", "cost_ms"),
+    ("B", "total", r"^T", "total"), ("B", "succ", r"^S", "succ"),
+    ("C", "succ", r"^", "succ"),
+    ("D", "succ", r"^province", "succ"), ("D", "money", r"^salary", "money"),
+)
+
+
+def served_drift(writes: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per day and family measure: what the counters add up to against the daily KPIs.
+
+    Every journal row counts, also those of batches written twice, as the store
+    served them.
+    """
+    keyed = writes.where(F.col("key").rlike(r"^[ABCD]-[0-9]{8}\z")).select(
+        F.expr("substring(key, 3)").alias("day"), F.substring("key", 1, 1).alias("family"), "field",
+        F.col("delta").cast(VALUE_TYPE).alias("value"))
+    rules = [(F.col("family") == family) & F.col("field").rlike(rule) for family, _, rule, _ in FAMILY_MEASURES]
+    known = reduce(or_, rules)
+    served = keyed.where(known).groupBy("day").agg(
+        *[F.sum(F.when(rule, F.col("value"))).alias(f"served_{k}") for k, rule in enumerate(rules)])
+    both = served.join(daily, "day", "full")
+
+    def amount(column: str) -> Column:
+        return F.coalesce(F.col(column).cast(VALUE_TYPE), F.lit(0).cast(VALUE_TYPE))
+
+    measures = F.array(*[
+        F.struct(F.lit(family).alias("family"), F.lit(measure).alias("measure"),
+                 amount(f"served_{k}").alias("served"), amount(kpi).alias("expected"))
+        for k, (family, measure, _, kpi) in enumerate(FAMILY_MEASURES)])
+    return both.select("day", F.inline(measures)).withColumn(
+        "drift", (F.col("served") - F.col("expected")).cast(VALUE_TYPE))
+
+
+def counter_drift(spark: SparkSession, root: str) -> DataFrame:
+    return served_drift(read_counter_writes(spark, root, "live_counter_writes"), daily_kpis(facts_query(spark, root)))
+
+
 # ---------------------------------------------------------------------------
 # Reference formulations for DuckDB over the same tables (used by the tests).
 
@@ -371,3 +413,28 @@ c AS (SELECT day, 'hour_total' AS check_name, a_total AS expected, b_t AS actual
 SELECT day, check_name, CAST(expected AS DECIMAL(38,2)) AS expected, CAST(actual AS DECIMAL(38,2)) AS actual
 FROM c WHERE expected <> actual
 """
+
+COUNTER_DRIFT_SQL = with_facts("""
+SELECT day, family, measure, CAST(sum(served) AS DECIMAL(38,2)) AS served, CAST(sum(expected) AS DECIMAL(38,2)) AS expected,
+       CAST(sum(served) - sum(expected) AS DECIMAL(38,2)) AS drift
+FROM (
+  SELECT days.day, m.family, m.measure, 0 AS served, 0 AS expected
+  FROM (SELECT day FROM facts UNION SELECT substr(key, 3) FROM live_counter_writes
+        WHERE regexp_full_match(key, 'A-[0-9]{8}') AND field IN ('total', 'succ', 'money', 'cost')
+           OR regexp_full_match(key, 'B-[0-9]{8}') AND field[1] IN ('T', 'S') OR regexp_full_match(key, 'C-[0-9]{8}')
+           OR regexp_full_match(key, 'D-[0-9]{8}') AND (starts_with(field, 'province') OR starts_with(field, 'salary'))) days,
+       (VALUES ('A', 'total'), ('A', 'succ'), ('A', 'money'), ('A', 'cost'), ('B', 'total'), ('B', 'succ'),
+               ('C', 'succ'), ('D', 'succ'), ('D', 'money')) m(family, measure)
+  UNION ALL
+  SELECT substr(key, 3), key[1], CASE
+           WHEN key[1] = 'A' AND field IN ('total', 'succ', 'money', 'cost') THEN field
+           WHEN key[1] = 'B' AND field[1] = 'T' THEN 'total' WHEN key[1] = 'B' AND field[1] = 'S' THEN 'succ'
+           WHEN key[1] = 'C' OR key[1] = 'D' AND starts_with(field, 'province') THEN 'succ'
+           WHEN key[1] = 'D' AND starts_with(field, 'salary') THEN 'money' END, CAST(delta AS DECIMAL(38,2)), 0
+  FROM live_counter_writes WHERE regexp_full_match(key, '[ABCD]-[0-9]{8}')
+  UNION ALL SELECT day, unnest(['A', 'B']), 'total', 0, 1 FROM facts
+  UNION ALL SELECT day, unnest(['A', 'B', 'C', 'D']), 'succ', 0, succ FROM facts
+  UNION ALL SELECT day, unnest(['A', 'D']), 'money', 0, money FROM facts
+  UNION ALL SELECT day, 'A', 'cost', 0, cost_ms FROM facts)
+WHERE measure IS NOT NULL GROUP BY day, family, measure
+""")

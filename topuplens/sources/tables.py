@@ -75,11 +75,15 @@ def read_stream_offsets(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "stream_offsets", OFFSETS_SCHEMA.fieldNames())
 
 
-def read_counter_writes(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, root, "counter_writes",
+def read_counter_writes(spark: SparkSession, root: str, name: str = "counter_writes") -> DataFrame:
+    return _read(spark, root, name,
                  ["write_id", "batch_id", "written_at", "key", "field", "delta"])
 
 
+def read_topup_archive(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, root, "topup_archive", ["request_ts", "province_code", "result_code"])
+
+
 def read_counter_edits(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "counter_edits",
                  ["edit_id", "edited_at", "op", "key", "field", "value", "ttl_seconds"])
