@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm.components import connected_components
-from topuplens.llm.scratch import discard
+from topuplens.llm.scratch import discard, stage
 from topuplens.llm.words import chunks, mix, shingle_sets
-from topuplens.session import materialize
 
 SHINGLE_WORDS = 5
 #: 20 bands of 4 coordinates miss a pair at similarity 0.85 with probability 4e-7, at 0.8 with 3e-5.
@@ -43,10 +42,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_
     are compared block by block, without a row per pair.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = materialize(docs.mapInArrow(
+    signed = stage(docs.mapInArrow(
         _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "minhash")
-    sets = materialize(signed.where("n_shingles > 0").groupBy("set_a", "set_b")
-                       .agg(F.min("doc_id").alias("rep")).where("rep is not null"), "minhash-sets")
+    sets = stage(signed.where("n_shingles > 0").groupBy("set_a", "set_b")
+                 .agg(F.min("doc_id").alias("rep")).where("rep is not null"), "minhash-sets")
     members = _bucket_members(signed, sets)
     links = _verified_links(members, docs, threshold)
     classes = connected_components(links).withColumnRenamed("id", "rep")
@@ -102,9 +101,9 @@ def _bucket_members(signed: DataFrame, sets: DataFrame) -> DataFrame:
                         ["doc_id", "set_a", "set_b"], "left_semi")
             .select(F.col("doc_id").alias("rep"), "n_shingles", F.explode("bands").alias("key")).distinct())
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(keys.join(crowded, "key"), "minhash-buckets")
+    members = stage(keys.join(crowded, "key"), "minhash-buckets")
     central = members.groupBy("rep").agg(F.sum("n").alias("weight"))
-    weighted = materialize(members.drop("n").join(central, "rep"), "minhash-buckets")
+    weighted = stage(members.drop("n").join(central, "rep"), "minhash-buckets")
     discard(members)
     return weighted
 
@@ -112,16 +111,16 @@ def _bucket_members(signed: DataFrame, sets: DataFrame) -> DataFrame:
 def _verified_links(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Links between representatives, complete up to their classes."""
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    texts = materialize(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "minhash-texts")
+    texts = stage(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "minhash-texts")
     pivots = members.groupBy("key").agg(F.min_by("rep", F.struct(-F.col("weight"), "rep")).alias("pivot"))
-    others = materialize(members.join(pivots, "key").where("rep <> pivot").drop("weight"), "minhash-others")
+    others = stage(members.join(pivots, "key").where("rep <> pivot").drop("weight"), "minhash-others")
     discard(members)
-    near = materialize(_similar(others.select("pivot", "rep").distinct(), texts, threshold), "minhash-links")
+    near = stage(_similar(others.select("pivot", "rep").distinct(), texts, threshold), "minhash-links")
     classes = connected_components(near).withColumnRenamed("id", "rep")
     others = others.join(classes, "rep", "left").select(
         "key", "rep", F.coalesce("component", "rep").alias("class"), (F.col("n_shingles") + ROW_COST).alias("cost"))
-    others = materialize(others, "minhash-others")
-    rest = materialize(_block_links(others, texts, threshold), "minhash-links")
+    others = stage(others, "minhash-others")
+    rest = stage(_block_links(others, texts, threshold), "minhash-links")
     discard(texts)
     return near.unionByName(rest)
 

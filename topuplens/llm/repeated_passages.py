@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.llm.words import chunks, whole_windows, window_hashes
-from topuplens.llm.scratch import discard
-from topuplens.session import materialize
+from topuplens.llm.scratch import discard, stage
 
 WINDOW_WORDS = 20
 FIRST_WORDS = 5
@@ -42,14 +41,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col:
         parts = source.where("doc_id is not null").mapInArrow(
             lambda batches, length=length: _smallest_parts(batches, length, window),
             "part long, doc_id long, low int, high int")
-        parts = materialize(parts, "passage-parts")
+        parts = stage(parts, "passage-parts")
         place = F.col("doc_id").cast("decimal(19,0)") * 2**31 + F.col("low")  # fixed width, so it is hashed, not sorted
         counts = [F.count("*").alias("n"), *([F.min(place).alias("first")] if length == window else [])]
         repeated = parts.groupBy("part").agg(*counts).where("n > 1").drop("n")
         found = parts.join(repeated, "part")
         if length == window:
             found = found.where(place != F.col("first"))
-        spans = materialize(found.groupBy("doc_id").agg(
+        spans = stage(found.groupBy("doc_id").agg(
             F.flatten(F.collect_list(F.array("low", "high"))).alias("spans")), "passage-spans")
         discard(parts)
         if length == window or spans.isEmpty():

@@ -1,22 +1,31 @@
-"""Early release of intermediate tables that a job wrote for itself."""
+"""Intermediate tables that a job writes for itself and deletes before it ends."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from topuplens.session import shared_work_root
+from topuplens.session import fresh_work_dir
+
+_written: dict[str, str] = {}  # paths of the tables written here in this run, by folder name
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared work root and read it back."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    _written[path.rpartition("/")[2]] = path
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def discard(table: DataFrame) -> None:
-    """Delete a table written by ``materialize`` once nothing reads it any more.
+    """Delete a table written by ``stage`` once nothing reads it any more; leave any other alone.
 
     Shuffle files of finished jobs go too: Spark removes them when the driver's JVM
     notices that they are unreachable, which a collection brings about.
     """
-    jvm, spark = table.sparkSession.sparkContext._jvm, table.sparkSession
-    root = shared_work_root(spark).removeprefix("file://")
-    for folder in {file.rpartition("/")[0] for file in table.inputFiles()}:
-        if folder.removeprefix("file://").startswith(f"{root}/"):
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    jvm, context = table.sparkSession.sparkContext._jvm, table.sparkSession.sparkContext._jsc
+    for name in {file.split("/")[-2] for file in table.inputFiles()}:
+        if name in _written:
+            path = jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+            path.getFileSystem(context.hadoopConfiguration()).delete(path, True)
     jvm.System.gc()
