@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from topuplens.operators import counters, kpis
 from topuplens.operators.dimensions import DuplicateCodeError, validate_dimension
@@ -45,6 +46,25 @@ def test_backfill_replaces_only_its_days(spark, sf001, scratch):
         assert changed == ("20260303" <= d[4:] <= "20260305"), d
 
 
+def test_second_run_returns_its_own_days_and_backfill_empties_days_without_records(spark, sf0001, scratch):
+    out, part, rest = f"{scratch}/kpi", f"{scratch}/part.parquet", f"{scratch}/rest.parquet"
+    log = spark.read.parquet(table_path(sf0001, "recharge_log"))
+    fourth = F.col("value").contains('"20260304')  # request ids and times begin with the day
+    log.where(~fourth).write.parquet(rest)
+    log.where(fourth).write.parquet(part)
+
+    def stored_days():
+        daily = spark.read.schema("total BIGINT, day STRING").parquet(f"{out}/kpi_daily")
+        return {r["day"] for r in daily.select("day").collect()}
+
+    everything = {r["day"] for r in run_batch(spark, table_path(sf0001, "recharge_log"), out).collect()}
+    assert "20260304" in everything
+    second = {r["day"] for r in run_batch(spark, part, out).collect()}
+    assert "20260304" in second and second < everything and stored_days() == everything
+    left = {r["day"] for r in run_backfill(spark, rest, out, "20260304", "20260304").collect()}
+    assert left == set() and stored_days() == everything - {"20260304"}
+
+
 class FileBackedStore:
     """Stand-in for a hash-counter store (made up for the test).
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.operators.facts import with_facts
+from topuplens.operators.kpis import LEVEL_DAILY
 from topuplens.plans.batch_job import run_batch
 from topuplens.session import fresh_work_dir
 from topuplens.sources.tables import table_path
@@ -17,12 +18,9 @@ def run_backfill(spark: SparkSession, log_path: str, output_root: str, day_from:
 
     Days compare as ``yyyyMMdd`` text, inclusive. Returns the daily rows of the range.
     """
-    run_batch(spark, log_path, output_root, dim_path, day_from=day_from, day_to=day_to,
-                         write_quarantine=False)
-    schema = "total BIGINT, succ BIGINT, money DECIMAL(38,2), cost_ms BIGINT, day STRING"
-    daily = spark.read.schema(schema).parquet(f"{output_root}/kpi_daily")
-    return daily.filter((F.col("day") >= day_from) & (F.col("day") <= day_to)) \
-        .select("day", "total", "succ", "money", "cost_ms")
+    rows = run_batch(spark, log_path, output_root, dim_path, day_from=day_from, day_to=day_to,
+                     write_quarantine=False)
+    return rows.filter(F.col("grouping_id") == LEVEL_DAILY).select("day", "total", "succ", "money", "cost_ms")
 
 
 def recharge_kpi_backfill(spark: SparkSession, root: str, day_from: str = "20260303",
