@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import difflib
+import bisect
 import re
 from collections.abc import Iterator
 
@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+WORD = re.compile(r"\w+(?:[.-]+\w+)*")
+
 #: Usual wording of license notices, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -31,9 +33,10 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
 }
-#: Words of which every notice has one; lines without any can't be confirmed.
+#: Words of which every notice has one; only the text around them is searched.
 CANDIDATE = r"(?i)licen[sc]e|permi(ssion|tted)|public domain"
 DIFFERENCES = 0.1  # share of a notice's words that may be missing
+ADDED = 0.1        # what an added word counts against a missing one
 LEVEL = 3
 
 
@@ -41,16 +44,17 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
                   text_col: str = "text") -> DataFrame:
     """List the license notices in documents.
 
-    A block is a run of neighbouring lines up to a blank line that has a word of
-    licensing. Each is compressed alone and with every notice as a raw dictionary; the
-    notice that saves most is confirmed, or else the next, if the block holds its words
-    in order. A few may be missing, but none with a digit or a capital after the first,
-    as these are names and versions.
-
-    Returns ``doc_id``, ``license``, ``line`` (from 0, where the block begins),
-    ``saved_bytes`` and ``missing`` (words), one row per notice found; a block with
-    several licenses has several rows. Null and blank texts have none; null ids are
-    reported as null and repeated rows each.
+    The words around every word of licensing, far enough to hold the longest notice on
+    either side, form a block, however the text is broken into lines. A notice is
+    confirmed if the block holds its words in order. A few may be missing and others
+    added, but names and versions (words with a digit or a capital after the first) must
+    all be there with nothing put in before them, and no number may be added. Blocks are
+    compressed alone and with each confirmed notice as a raw dictionary; where notices
+    overlap, the one that saves most is reported.
+
+    Returns ``doc_id``, ``license``, ``line`` (from 0, where the notice begins),
+    ``saved_bytes`` and ``missing`` (words), one row per notice found. Null and blank
+    texts have none; null ids are reported as null and repeated rows each.
     """
     wording = [(name, text) for name, texts in (notices or NOTICES).items() for text in texts]
     docs = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -59,61 +63,105 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
                            "doc_id long, license string, line int, saved_bytes int, missing array<string>")
 
 
-def _words(text: str) -> list[str]:
-    return re.findall(r"[\w.-]*\w", text)
-
-
-def _missing(notice: list[str], block: list[str]) -> list[str] | None:
-    """Words of the notice that the block lacks, or None if too many or telling ones."""
-    low = [w.lower() for w in block]
-    matcher = difflib.SequenceMatcher(None, [w.lower() for w in notice], low, autojunk=False)
-    kept = {i for a, _, n in matcher.get_matching_blocks() for i in range(a, a + n)}
-    spans = [b for _, b, n in matcher.get_matching_blocks() if n]
-    lost = [k for k in range(len(notice)) if k not in kept]
-    telling = any(re.search(r"\d|[A-Z]", notice[k]) for k in lost if k)
-    if telling or len(lost) > DIFFERENCES * len(notice) or not spans or spans[-1] - spans[0] > 2 * len(notice):
-        return None
-    return [notice[k] for k in lost]
+class Notice:
+    """The words of a notice, and which of them are names or versions."""
+
+    def __init__(self, license: str, text: str):
+        self.license = license
+        self.words = WORD.findall(text)
+        self.low = [w.lower() for w in self.words]
+        self.telling = [k > 0 and bool(re.search(r"\d|[A-Z]", w)) for k, w in enumerate(self.words)]
+        self.primed = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
+            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def find(self, words: list[str], low: int, high: int) -> Iterator[tuple[int, int, list[str]]]:
+        """Separate places of the notice in ``words[low:high]``: start, end and missing words."""
+        known, n = set(words[low:high]), len(self.low)
+        lost = [k for k, w in enumerate(self.low) if w not in known]
+        if len(lost) > DIFFERENCES * n or any(self.telling[k] for k in lost):
+            return
+        exact = next((k for k in range(low, high - n + 1) if words[k] == self.low[0] and words[k:k + n] == self.low), None)
+        place = self._nearest(words, low, high) if exact is None else (exact, exact + n, [])
+        if place:
+            yield from self.find(words, low, place[0])
+            yield place
+            yield from self.find(words, place[1], high)
+
+    def _nearest(self, words: list[str], low: int, high: int) -> tuple[int, int, list[str]] | None:
+        """The place with the fewest missing and added words, if few enough."""
+        n, best = len(self.low), None
+        few = DIFFERENCES * n
+        # By the number of notice words dealt with: cost, start and missing words of the best way there.
+        ways: list[tuple[float, int, tuple[int, ...]] | None] = [None] * (n + 1)
+        for at in range(low, high):
+            before, ways = ways, [None] * (n + 1)
+            before[0] = (0.0, at, ())
+            addable = not any(c.isdigit() for c in words[at])
+            for k in range(n):
+                way = before[k]
+                if way is None:
+                    continue
+                cost, start, missing = way
+                if not self.telling[k] and len(missing) + 1 <= few:
+                    skip = (cost + 1, start, (*missing, k))
+                    before[k + 1] = min(skip, before[k + 1] or skip)
+                if k and addable and not self.telling[k]:
+                    ways[k] = min((cost + ADDED, start, missing), ways[k] or (cost + ADDED, start, missing))
+                if words[at] == self.low[k]:
+                    ways[k + 1] = way
+                    rest = range(k + 1, n)
+                    if len(missing) + len(rest) <= few and at + 1 - start <= 2 * n and not any(self.telling[k + 1:]):
+                        end = (cost + len(rest), start, at + 1, (*missing, *rest))
+                        best = min(end, best or end)
+        return best and (best[1], best[2], [self.words[k] for k in best[3]])
 
 
 def _notices(batches: Iterator[pa.RecordBatch], wording: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
-    plain = zstandard.ZstdCompressor(level=LEVEL)
-    primed = [zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
-        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in wording]
-    notices = [_words(text) for _, text in wording]
+    notices, plain = [Notice(*w) for w in wording], zstandard.ZstdCompressor(level=LEVEL)
     for batch in batches:
-        rows = []
-        for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            for line, block in _blocks(text):
-                data, words = block.encode(), _words(block)
-                alone = len(plain.compress(data))
-                saved = [alone - len(c.compress(data)) for c in primed]
-                found: set[str] = set()
-                for k in sorted(range(len(wording)), key=lambda k: -saved[k]):
-                    if saved[k] <= 0 or wording[k][0] in found:
-                        continue
-                    missing = _missing(notices[k], words)
-                    if missing is not None:
-                        found.add(wording[k][0])
-                        rows.append((key, wording[k][0], line, saved[k], missing))
+        rows = [(key, *found) for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+                for found in _text_notices(text, notices, plain)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                 [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.list_(pa.string())])],
             names=["doc_id", "license", "line", "saved_bytes", "missing"])
 
 
-def _blocks(text: str) -> Iterator[tuple[int, str]]:
-    """Lines with a word of licensing, each with the lines after it that continue the notice."""
-    lines = text.split("\n")
-    hits = [k for k, line in enumerate(lines) if re.search(CANDIDATE, line)]
-    end = -1
-    for k in hits:
-        if k < end:
-            continue
-        end = k + 1
-        while end < len(lines) and lines[end].strip() and len(lines[end - 1]) > 40 and re.match(r"\s*[^\w]*[a-z(]", lines[end]):
-            end += 1
-        yield k, "\n".join(lines[k:end])
+def _text_notices(text: str, notices: list[Notice],
+                  plain: zstandard.ZstdCompressor) -> Iterator[tuple[str, int, int, list[str]]]:
+    """License, line, saved bytes and missing words of each notice in a text, in order."""
+    spans = [m.span() for m in WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in spans]
+    found = []
+    for low, high, hits in _blocks(text, spans, 2 * max(len(n.low) for n in notices)):
+        data = text[spans[low][0]:spans[high - 1][1]].encode()
+        alone = len(plain.compress(data))
+        for notice in notices:
+            # Others may be cut off by the block's edge; the block around their own words has them whole.
+            places = [p for p in notice.find(words, low, high) if any(p[0] <= hit < p[1] for hit in hits)]
+            if places:
+                saved = alone - len(notice.primed.compress(data))
+                found += [(-saved, len(missing), start, end, notice.license, missing) for start, end, missing in places]
+    taken, best = bytearray(len(words)), []
+    for negative, _, start, end, license, missing in sorted(found):
+        if not any(taken[start:end]):
+            taken[start:end] = b"\1" * (end - start)
+            best.append((start, license, -negative, missing))
+    line = at = 0
+    for start, license, saved, missing in sorted(best):
+        line, at = line + text.count("\n", at, spans[start][0]), spans[start][0]
+        yield license, line, saved, missing
+
+
+def _blocks(text: str, spans: list[tuple[int, int]], reach: int) -> Iterator[tuple[int, int, list[int]]]:
+    """Bounded, overlapping runs of words around the words of licensing: first, end, and these words."""
+    ends = [b for _, b in spans]
+    hits = sorted({bisect.bisect_right(ends, m.start()) for m in re.finditer(CANDIDATE, text)})
+    at = 0
+    while at < len(hits):
+        own = hits[at:bisect.bisect_right(hits, hits[at] + reach)]
+        yield max(0, own[0] - reach), min(len(spans), own[-1] + reach + 1), own
+        at += len(own)
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
