@@ -34,7 +34,7 @@ NOTICES = {
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
 }
 #: Words of which every notice has one; only the text around them is searched.
-CANDIDATE = r"(?i)licen[sc]e|permi(ssion|tted)|public domain"
+CANDIDATE = r"(?i)licen[sc]e|permi(ssion|tted)|public\W+domain"
 DIFFERENCES = 0.1  # share of a notice's words that may be missing
 ADDED = 0.1        # what an added word counts against a missing one
 LEVEL = 3
