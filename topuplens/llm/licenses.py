@@ -13,6 +13,24 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+(?:[.-]+\w+)*")
 
+#: Both BSD licenses begin with these terms; only the one of three clauses goes on to protect names.
+BSD_TERMS = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+             "provided that the following conditions are met")
+BSD_NAMES = ("used to endorse or promote products derived from this software without specific prior written permission")
+BSD_WORDS = 200  # the clause on names begins at most so many words after the terms
+
+
+def _gnu(name: str, version: str) -> tuple[list[str], list[str]]:
+    """Notices of a GNU license for one version only, and for it or any later one."""
+    terms = "you can redistribute it and/or modify it under the terms of the GNU"
+    published = "as published by the Free Software Foundation"
+    return ([f"This work is licensed under the GNU {name}, version {version}.",
+             f"{terms} {name} {published}, version {version}",
+             f"{terms} {name} version {version} {published}"],
+            [f"{terms} {name} {published}, either version {version} of the License, or (at your option) any later version",
+             f"{terms} {name} {published}, either version {version}, or (at your option) any later version"])
+
+
 #: Usual wording of license notices, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -21,18 +39,22 @@ NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"],
-    "GPL-2.0-only": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", BSD_TERMS],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", BSD_NAMES],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
 }
+for _id, _name, _version in [
+        ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+        ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
+        ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3")]:
+    NOTICES[f"{_id}-only"], NOTICES[f"{_id}-or-later"] = _gnu(_name, _version)
 #: Words of which every notice has one; only the text around them is searched.
 CANDIDATE = r"(?i)licen[sc]e|permi(ssion|tted)|public\W+domain"
 DIFFERENCES = 0.1  # share of a notice's words that may be missing
@@ -50,7 +72,8 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     added, but names and versions (words with a digit or a capital after the first) must
     all be there with nothing put in before them, and no number may be added. Blocks are
     compressed alone and with each confirmed notice as a raw dictionary; where notices
-    overlap, the one that saves most is reported.
+    overlap, the one that saves most is reported. BSD terms are of the license of three
+    clauses if the clause on names follows, else of that of two.
 
     Returns ``doc_id``, ``license``, ``line`` (from 0, where the notice begins),
     ``saved_bytes`` and ``missing`` (words), one row per notice found. Null and blank
@@ -67,7 +90,7 @@ class Notice:
     """The words of a notice, and which of them are names or versions."""
 
     def __init__(self, license: str, text: str):
-        self.license = license
+        self.license, self.text = license, text
         self.words = WORD.findall(text)
         self.low = [w.lower() for w in self.words]
         self.telling = [k > 0 and bool(re.search(r"\d|[A-Z]", w)) for k, w in enumerate(self.words)]
@@ -136,19 +159,25 @@ def _text_notices(text: str, notices: list[Notice],
     for low, high, hits in _blocks(text, spans, 2 * max(len(n.low) for n in notices)):
         data = text[spans[low][0]:spans[high - 1][1]].encode()
         alone = len(plain.compress(data))
-        for notice in notices:
+        for k, notice in enumerate(notices):
             # Others may be cut off by the block's edge; the block around their own words has them whole.
             places = [p for p in notice.find(words, low, high) if any(p[0] <= hit < p[1] for hit in hits)]
             if places:
                 saved = alone - len(notice.primed.compress(data))
-                found += [(-saved, len(missing), start, end, notice.license, missing) for start, end, missing in places]
+                found += [(-saved, len(missing), start, end, k, missing) for start, end, missing in places]
     taken, best = bytearray(len(words)), []
-    for negative, _, start, end, license, missing in sorted(found):
+    for negative, _, start, end, k, missing in sorted(found):
         if not any(taken[start:end]):
             taken[start:end] = b"\1" * (end - start)
-            best.append((start, license, -negative, missing))
+            best.append((start, notices[k], -negative, missing))
+    best.sort(key=lambda place: place[0])
     line = at = 0
-    for start, license, saved, missing in sorted(best):
+    for (start, notice, saved, missing), after in zip(best, [*best[1:], None]):
+        license = notice.license
+        if notice.text == BSD_NAMES:
+            continue  # counts with the terms before it; other licenses have such a clause too
+        if notice.text == BSD_TERMS and after and after[1].text == BSD_NAMES and after[0] - start <= BSD_WORDS:
+            license, saved, missing = after[1].license, saved + after[2], missing + after[3]
         line, at = line + text.count("\n", at, spans[start][0]), spans[start][0]
         yield license, line, saved, missing
 
