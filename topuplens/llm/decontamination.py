@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,16 +40,25 @@ class BenchmarkIndex:
         for size, own in zip(self.sizes.tolist(), self.bags):
             for shingle in own:
                 self.sizes_with.setdefault(shingle, set()).add(size)
-        self.marks = np.array([fingerprints(own, self.weigh(own), len(own))[0] for own in grams], dtype=np.uint64)
+        # Weighted fingerprints find items by their own wording though a common part differs. Where items share
+        # their whole wording, a changed word would outweigh it; fingerprints of equal weights find these.
+        self.marks = [np.array([fingerprints(own, weigh(own), len(own))[0] for own in grams], dtype=np.uint64)
+                      for weigh in self.weighings()]
         # With more blocks than bits may differ, two fingerprints in the radius agree on a whole block.
         edges = np.linspace(0, 64, RADIUS + 2).astype(int)
         self.blocks = [(np.uint64(low), np.uint64((1 << int(high - low)) - 1)) for low, high in zip(edges, edges[1:])]
-        self.tables: list[dict[tuple[int, int], list[int]]] = []
-        for shift, mask in self.blocks:
-            table: dict[tuple[int, int], list[int]] = {}
-            for item, mark in enumerate(self.marks):
-                table.setdefault((int(self.sizes[item]), int((mark >> shift) & mask)), []).append(item)
-            self.tables.append(table)
+        self.tables: list[list[dict[tuple[int, int], list[int]]]] = []
+        for marks in self.marks:
+            self.tables.append([])
+            for shift, mask in self.blocks:
+                table: dict[tuple[int, int], list[int]] = {}
+                for item, mark in enumerate(marks):
+                    table.setdefault((int(self.sizes[item]), int((mark >> shift) & mask)), []).append(item)
+                self.tables[-1].append(table)
+
+    def weighings(self) -> list[Callable[[np.ndarray], np.ndarray]]:
+        """Weights under which windows and items are fingerprinted."""
+        return [self.weigh, lambda shingles: np.ones(len(shingles))]
 
     def known(self, shingles: np.ndarray) -> np.ndarray:
         if not len(self.shingles):
@@ -63,17 +72,22 @@ class BenchmarkIndex:
         other = float(np.median(self.weights)) if other is None else other
         return np.where(self.shingles[at] == shingles, self.weights[at], other)
 
-    def near(self, size: int, marks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Items of this size and the positions of all fingerprints within the radius of theirs."""
-        hits: dict[int, list[np.ndarray]] = {}
-        for (shift, mask), table in zip(self.blocks, self.tables):
-            values = (marks >> shift) & mask
-            for value in np.unique(values).tolist():
-                for item in table.get((size, value), ()):
-                    hits.setdefault(item, []).append(np.flatnonzero(values == value))
-        for item, parts in hits.items():
-            found = np.unique(np.concatenate(parts))
-            yield item, found[np.bitwise_count(marks[found] ^ self.marks[item]) <= RADIUS]
+    def near(self, size: int, shingles: np.ndarray, run: int, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Items of this size and those ``starts`` of windows whose fingerprint is within the radius of theirs."""
+        near: dict[int, list[np.ndarray]] = {}
+        for weigh, own, tables in zip(self.weighings(), self.marks, self.tables):
+            marks = fingerprints(shingles, weigh(shingles), run)[starts]
+            hits: dict[int, list[np.ndarray]] = {}
+            for (shift, mask), table in zip(self.blocks, tables):
+                values = (marks >> shift) & mask
+                for value in np.unique(values).tolist():
+                    for item in table.get((size, value), ()):
+                        hits.setdefault(item, []).append(np.flatnonzero(values == value))
+            for item, parts in hits.items():
+                found = np.unique(np.concatenate(parts))
+                near.setdefault(item, []).append(starts[found[np.bitwise_count(marks[found] ^ own[item]) <= RADIUS]])
+        for item, parts in near.items():
+            yield item, np.unique(np.concatenate(parts))
 
     def similarity(self, item: int, shingles: np.ndarray) -> float:
         """Weighted Jaccard similarity of two bags of shingles."""
@@ -167,9 +181,8 @@ def _matches(shingles: np.ndarray, hits: np.ndarray, width: int, index: Benchmar
             low = int(starts[0])
             now, starts = starts[starts < low + WINDOW_STEP], starts[starts >= low + WINDOW_STEP]
             part = shingles[low:int(now[-1]) + run]
-            marks = fingerprints(part, index.weigh(part), run)
-            for item, near in index.near(size, marks[now - low]):
-                for at in now[near].tolist():
+            for item, near in index.near(size, part, run, now - low):
+                for at in (near + low).tolist():
                     similarity = index.similarity(item, shingles[at:at + run])
                     if similarity >= threshold:
                         found.append((-similarity, at, item, size))
