@@ -111,11 +111,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
                             text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """List where documents repeat benchmark items, word for word or nearly.
 
-    A document's windows of an item's size in words are fingerprinted; fingerprints
-    within the radius are found through shared Hamming blocks, then compared exactly by
-    the weighted Jaccard similarity of their 5-word shingles (A-Z lower-cased; an item
-    of fewer words is one shingle). Only windows that hold a shingle of some item are
-    fingerprinted, since any other has similarity 0.
+    A document's windows of an item's size in words, or its whole text if that is
+    shorter, are fingerprinted; fingerprints within the radius are found through shared
+    Hamming blocks, then compared exactly by the weighted Jaccard similarity of their
+    5-word shingles (A-Z lower-cased; an item of fewer words is one shingle). Only
+    windows that hold a shingle of some item are fingerprinted, since any other has
+    similarity 0.
 
     Returns ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity``,
     one row for each separate passage: of overlapping matches with one item, the best,
@@ -172,7 +173,7 @@ def _matches(shingles: np.ndarray, hits: np.ndarray, width: int, index: Benchmar
                 hits_by_size.setdefault(size, []).append(hit)
     for size, own in hits_by_size.items():
         hits = np.array(own)
-        run = size - width + 1  # shingles in a window
+        run = min(size - width + 1, len(shingles))  # shingles in a window; a shorter document is one window
         covered = np.zeros(len(shingles) + 1, dtype=np.int64)
         np.add.at(covered, np.maximum(hits - run + 1, 0), 1)
         np.add.at(covered, hits + 1, -1)
@@ -185,7 +186,7 @@ def _matches(shingles: np.ndarray, hits: np.ndarray, width: int, index: Benchmar
                 for at in (near + low).tolist():
                     similarity = index.similarity(item, shingles[at:at + run])
                     if similarity >= threshold:
-                        found.append((-similarity, at, item, size))
+                        found.append((-similarity, at, item, run + width - 1))
     taken: dict[int, list[int]] = {}
     best = []
     for negative, at, item, size in sorted(found):
