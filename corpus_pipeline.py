@@ -22,8 +22,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines whose template recurs; ``n_chars`` follows the text."""
-    cleaned = template_lines.drop_template_lines(docs).drop("n_dropped")
+    """Documents without lines whose template recurs; ``n_chars`` follows the text.
+
+    Documents that lose all their words this way, such as further copies of a text, are
+    left out; those that had none before stay.
+    """
+    cleaned = template_lines.drop_template_lines(docs)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    cleaned = cleaned.where(~emptied).drop("n_dropped")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned
