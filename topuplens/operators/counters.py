@@ -44,7 +44,7 @@ def _entries(key: Column, pairs: list[tuple[Column, Column]]) -> Column:
                      for field, value in pairs])
 
 
-def counter_rows(kpis: DataFrame, dim: DataFrame) -> DataFrame:
+def counter_rows(kpis: DataFrame, dim: DataFrame, changed: Column | None = None) -> DataFrame:
     """Unpivot kpi_all-shaped sums into counter rows (key, field, value) in one pass.
 
     Minute amounts (``salary<HHmm>``) are truncated toward zero, as the store
@@ -52,6 +52,9 @@ def counter_rows(kpis: DataFrame, dim: DataFrame) -> DataFrame:
     per-batch truncation, and over totals it gives the truncated exact total.
     Province rows are named through the dimension first; the final sum merges
     codes that share a name (every other (key, field) is already unique).
+
+    With ``changed``, a condition on the KPI rows, only counters that at least one such
+    row adds to are returned, with their whole values.
     """
     level = F.col("grouping_id")
     named = name_provinces(kpis, dim)
@@ -67,8 +70,11 @@ def counter_rows(kpis: DataFrame, dim: DataFrame) -> DataFrame:
         .when(level == LEVEL_MINUTE, _entries(F.concat(F.lit("D-"), "day"), [
             (F.concat(F.lit("province"), "hour", "minute"), F.col("succ")),
             (F.concat(F.lit("salary"), "hour", "minute"), F.col("money").cast("bigint"))])))
-    rows = named.select(F.explode(entries).alias("c")).select("c.*")
-    return rows.groupBy("key", "field").agg(F.sum("value").cast(VALUE_TYPE).alias("value"))
+    total = F.sum("value").cast(VALUE_TYPE).alias("value")
+    if changed is None:
+        return named.select(F.inline(entries)).groupBy("key", "field").agg(total)
+    rows = named.select(changed.alias("_changed"), F.inline(entries))
+    return rows.groupBy("key", "field").agg(total, F.max("_changed").alias("_changed")).where("_changed").drop("_changed")
 
 
 def counter_layout(spark: SparkSession, root: str) -> DataFrame:

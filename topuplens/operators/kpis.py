@@ -8,7 +8,7 @@ and hot province codes; no salting is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.operators.dimensions import name_provinces, province_dim_table
@@ -63,11 +63,10 @@ def all_kpis(facts: DataFrame) -> DataFrame:
     return agg.select(*KPI_ALL_COLUMNS)
 
 
-def merge_kpi_sums(parts: DataFrame) -> DataFrame:
-    """Add up partial kpi_all rows (for example per-batch sums) into totals."""
+def merge_kpi_sums(parts: DataFrame, *more: Column) -> DataFrame:
+    """Add up partial kpi_all rows (for example per-batch sums) into totals, with further aggregates if given."""
     keys = ["grouping_id", "day", "hour", "minute", "province_code"]
-    return parts.groupBy(*keys).agg(*_sums(["total", "succ", "money", "cost_ms"])) \
-        .select(*KPI_ALL_COLUMNS)
+    return parts.groupBy(*keys).agg(*_sums(["total", "succ", "money", "cost_ms"]), *more)
 
 
 def named_province_successes(province_rows: DataFrame, dim: DataFrame) -> DataFrame:
