@@ -9,13 +9,13 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+from topuplens.llm.batches import bounded
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Contractions, then letters, digits and other signs with an optional leading blank, then white space.
@@ -88,25 +88,29 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "tokens") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "tokens",
+           digest_col: str | None = None) -> DataFrame:
     """Add the token ids of each whole text as an array of integers.
 
     Each match of the split pattern is encoded by itself, without special tokens. Null
     and empty texts have no tokens. All rows and other columns stay as they are; a
-    column named like ``ids_col`` is replaced.
+    column named like ``ids_col`` is replaced. With ``digest_col``, the SHA-256 of the ids
+    as little-endian unsigned 32-bit integers is added too.
     """
-    docs = docs.drop(ids_col) if ids_col != text_col else docs
-    schema = docs.withColumn(ids_col, F.array().cast("array<int>")).schema
+    docs = docs.drop(*{ids_col, digest_col} - {text_col, None})
+    schema = docs.withColumn(ids_col, F.array().cast("array<int>"))
+    schema = (schema.withColumn(digest_col, F.lit("")) if digest_col else schema).schema
     at = docs.columns.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, find = WordIds(shared.value), regex.compile(SPLIT).findall
-        for batch in batches:
+        for batch in bounded(batches, at, pc.binary_length):
             coded = [b"".join([ids_of[w] for w in find(text.as_py() or "")]) for text in batch.column(at)]
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)
             ids = pa.array(np.frombuffer(b"".join(coded), dtype="<i4"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), ids)],
+            digests = [pa.array([hashlib.sha256(own).hexdigest() for own in coded])] if digest_col else []
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(ends), ids), *digests],
                                              names=schema.names)
 
     return docs.mapInArrow(add, schema)
@@ -123,29 +127,28 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids_col: str = "tokens",
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = {rank: token for token, rank in shared.value.items()}
-        for batch in batches:
-            ids, ends = batch.column(at).flatten().to_numpy().tolist(), np.cumsum([0, *_lengths(batch.column(at))])
-            texts = [b"".join([pieces[i] for i in ids[low:high]]) for low, high in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
+        by_rank = {rank: token for token, rank in shared.value.items()}
+        pieces = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
+        for batch in bounded(batches, at, pc.list_value_length):
+            yield pa.RecordBatch.from_arrays([*batch.columns, _joined(batch.column(at), pieces)], names=schema.names)
 
     return tokens.mapInArrow(add, schema)
 
 
-def _lengths(lists: pa.ListArray) -> list[int]:
-    return pc.list_value_length(lists).fill_null(0).to_pylist()
-
-
-@F.pandas_udf(StringType())
-def ids_sha256(ids: pd.Series) -> pd.Series:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda own: hashlib.sha256(np.asarray(own, dtype="<u4").tobytes()).hexdigest())
+def _joined(lists: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The pieces of all lists laid end to end, cut where a list ends."""
+    spelled = pieces.take(lists.flatten())
+    if spelled.null_count:
+        raise ValueError("an id is not in the rank file")
+    _, offsets, data = spelled.buffers()
+    edges = np.frombuffer(offsets, dtype=np.int64)[:len(spelled) + 1]
+    ends = np.cumsum([0, *pc.list_value_length(lists).fill_null(0).to_pylist()])
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(edges[ends].astype(np.int32)), data])
 
 
 def corpus_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document, encoded and decoded again."""
     ranks = read_ranks()
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    coded = decode(encode(docs, ranks).drop("text"), ranks)
-    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                        ids_sha256("tokens").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = decode(encode(docs, ranks, digest_col="ids_sha256").drop("text"), ranks)
+    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

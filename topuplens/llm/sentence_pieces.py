@@ -12,7 +12,7 @@ import codecs
 import os
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 
 import ahocorasick
@@ -23,10 +23,11 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topuplens.llm.batches import bounded
+
 MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"         # stands for a blank within pieces
 NEVER = 1 << 60          # rank of pairs that don't merge
-CHUNK = 2_000_000        # bytes of text or ids in hand at a time; a longer text is a chunk of its own
 CACHED_WORDS = 300_000   # distinct words whose ids a task remembers; it starts afresh beyond that
 
 codecs.register_error("replace-each-byte", lambda error: ("\ufffd", error.start + 1))
@@ -177,18 +178,6 @@ class PrefixTable(dict):
                 j += 1
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], at: int, length: Callable[[pa.Array], pa.Array]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column ``at`` is of bounded size, or that have one row."""
-    for batch in batches:
-        filled = np.cumsum(length(batch.column(at)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        low = 0
-        while low < len(batch):
-            limit = CHUNK + (filled[low - 1] if low else 0)
-            high = max(low + 1, int(np.searchsorted(filled, limit, side="right")))
-            yield batch.slice(low, high - low)
-            low = high
-
-
 def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", ids_col: str = "tokens") -> DataFrame:
     """Add the piece ids of each whole text as an array of integers.
 
@@ -203,7 +192,7 @@ def encode(docs: DataFrame, pieces: Pieces, text_col: str = "text", ids_col: str
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value.table  # stays with the Python process for its next tasks
-        for batch in _chunks(batches, at, pc.binary_length):
+        for batch in bounded(batches, at, pc.binary_length):
             coded = table.encode(batch.column(at).to_pylist())
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)
             ids = pa.array(np.frombuffer(b"".join(coded), dtype="<i4"))
@@ -226,7 +215,7 @@ def decode(tokens: DataFrame, pieces: Pieces, ids_col: str = "tokens", text_col:
     shared = tokens.sparkSession.sparkContext.broadcast(pieces)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _chunks(batches, at, pc.list_value_length):
+        for batch in bounded(batches, at, pc.list_value_length):
             texts = pa.array(decoded_texts(batch.column(at), shared.value), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=schema.names)
 
