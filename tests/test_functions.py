@@ -40,7 +40,8 @@ def test_decode_is_strict_and_keeps_literal_numbers(spark):
     fees = ["10.60", "12345678.5", "0.0005", "1e5", "-0.50"]
     got = _one(spark, [f'{{"chargefee": {fee} , "x":1}}' for fee in fees], "v STRING", decode_payload("v").alias("d"))
     assert [(d["corrupt"], d["chargefee"]) for d in got] == [(False, fee) for fee in fees]
-    broken = ['{"a":1} tail', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"chargefee":01}', '{"chargefee":1.}']
+    broken = ['{"chargefee": NaN}', '{"a": -Infinity}', '{"chargefee":5}]', '{"chargefee":5}],[{"chargefee":6}', '{"a":1},', ',{"a":1}',
+              '{"a":1} tail', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"chargefee":01}', '{"chargefee":1.}']
     assert all(d["corrupt"] for d in _one(spark, broken, "v STRING", decode_payload("v").alias("d")))
     assert _one(spark, ["1e5", "10\n", "12345678.5"], "v STRING", fee_amount("v")) == [None, None, Decimal("12345678.50")]
     assert _one(spark, ["20170412030013393\n"], "v STRING", notify_time("v")) == [None]

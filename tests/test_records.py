@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from topuplens.operators.facts import FACT_COLUMNS, facts_from_log
 from topuplens.operators.kpis import (
     all_kpis, daily_kpis, hourly_kpis, minute_kpis, named_province_successes, province_kpis,
 )
-from topuplens.operators.records import classify, distinct_records, rejected_records
+from topuplens.operators.records import classify, distinct_records, quarantine, rejected_records
 from tests.fixtures import BAD_CASES, FACT_CASES, LOG_DDL, golden_dim, golden_log, ts
 
 
@@ -103,3 +104,11 @@ def test_result_does_not_depend_on_row_order_or_split(spark):
     a = daily_kpis(facts_from_log(log)).collect()
     b = daily_kpis(facts_from_log(log.orderBy(F.rand(7)).repartition(3))).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_quarantine_counts_the_rows_it_writes(spark, scratch):
+    # Made-up payloads: one broken, one broken and landed twice, one of another service.
+    rows = [("t", 0, k, dt.datetime(2026, 3, 2), None, value) for k, value in ((1, "{bad"), (2, "[1]"), (2, "[1]"), (3, '{"serviceName":"other"}'))]
+    table, n = quarantine(spark.createDataFrame(rows, LOG_DDL), f"{scratch}/rejects")
+    assert n == 2 == spark.read.parquet(f"{scratch}/rejects").count()
+    assert {(r.kafka_offset, r.reject_reason) for r in table.collect()} == {(1, "bad_json"), (2, "bad_json")}

@@ -14,11 +14,12 @@ LOG_FIELDS = ("serviceName", "bussinessRst", "chargefee", "requestId",
 _BARE_NUMBER = (r'("(?:' + "|".join(LOG_FIELDS) + r')"\s*:\s*)'
                 r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])")
 
-# Every field is declared as text, and the message is read as the only element of an array,
-# so that text after it, or a second object, is an error rather than ignored.
+# Every field is declared as text, and the message is read as an element of an array that
+# ends with a mark, so that text after it, or a second object, is an error rather than ignored.
 PAYLOAD_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in LOG_FIELDS]))
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_END = "end of message"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_payload(value: Column | str = "value") -> Column:
@@ -30,8 +31,9 @@ def decode_payload(value: Column | str = "value") -> Column:
     """
     value = F.col(value) if isinstance(value, str) else value
     quoted = F.regexp_replace(value, _BARE_NUMBER, '$1"$2"')
-    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), PAYLOAD_SCHEMA, _PARSE_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',{{"serviceName":"{_END}"}}]')), PAYLOAD_SCHEMA, _PARSE_OPTIONS)
     message = F.get(parsed, F.lit(0))
-    corrupt = F.coalesce((F.size(parsed) != 1) | message.isNull(), F.lit(True))
+    whole = (F.size(parsed) == 2) & message.isNotNull() & (F.get(parsed, F.lit(1))["serviceName"] == _END)
+    corrupt = ~F.coalesce(whole, F.lit(False))
     fields = [F.when(~corrupt, message[name]).alias(name) for name in LOG_FIELDS]
     return F.struct(corrupt.alias("corrupt"), *fields)

@@ -8,7 +8,7 @@ only where an output needs it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from topuplens.functions.amounts import fee_amount, fee_is_blank
@@ -139,6 +139,13 @@ def rejected_records(log: DataFrame, service: str = NOTIFY_SERVICE,
         .select(*LOG_KEY, "value", "reject_reason"))
 
 
+def quarantine(log: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write the rejected records as a new table; the table and its rows, counted while they are written."""
+    rejects, counted = rejected_records(log), Observation()
+    rejects.observe(counted, F.count("*").alias("rows")).write.mode("errorifexists").parquet(path)
+    return log.sparkSession.read.schema(rejects.schema).parquet(path), counted.get["rows"]
+
+
 def write_deduplicated_log(log: DataFrame, path: str) -> DataFrame:
     """Write the landed log with each record once, partitioned by topic; returns the written table.
 
@@ -162,4 +169,5 @@ def service_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_rows(spark: SparkSession, root: str) -> DataFrame:
-    return rejected_records(read_log(spark, root, [*LOG_KEY, "value"]))
+    """The quarantine table of the whole log."""
+    return quarantine(read_log(spark, root, [*LOG_KEY, "value"]), fresh_work_dir(spark, "quarantine"))[0]
