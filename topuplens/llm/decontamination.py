@@ -200,7 +200,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """Rows of ``docs`` whose document repeats no benchmark item; rows with a null id stay."""
     found = find_benchmark_passages(docs, benchmark, id_col=id_col, text_col=text_col)
     leaked = found.select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col(id_col).cast("long") == F.col("_leaked"), "left_anti")
+    return docs.join(leaked, docs[id_col].cast("long") == leaked["_leaked"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

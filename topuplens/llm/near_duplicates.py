@@ -229,7 +229,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str =
     """
     classes = near_duplicates(docs, threshold, id_col, text_col)
     extra = classes.where("not kept and doc_id is not null").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, F.col(id_col).cast("long") == F.col("_extra"), "left_anti")
+    return docs.join(extra, docs[id_col].cast("long") == extra["_extra"], "left_anti")
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:

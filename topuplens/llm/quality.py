@@ -87,7 +87,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
                   score_col: str = "quality_score") -> DataFrame:
-    """Add a score from 0 (bad) to 1 (good) to every row; null texts score as empty ones."""
+    """Add a score from 0 (bad) to 1 (good) to every row; null texts score as empty ones.
+
+    A column named like ``score_col`` is replaced.
+    """
+    docs = docs.drop(score_col)
     schema = docs.withColumn(score_col, F.lit(0.0)).schema
     at = docs.columns.index(text_col)
 

@@ -30,10 +30,11 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_
     text survives once.
 
     Returns all rows and columns of ``docs`` with the text rewritten, plus
-    ``n_dropped``. Lines without words, null texts and rows with a null id stay as
+    ``n_dropped``, which replaces a column of that name. Lines without words, null texts and rows with a null id stay as
     they are; a text that loses every line becomes empty; rows that share an id count
     as documents but never lose a line to each other.
     """
+    docs = docs.drop("n_dropped")
     keys = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
             .where("doc is not null").mapInArrow(_template_rows, "doc long, template long"))
     recurring = (keys.groupBy("template").agg(F.count("*").alias("n"), F.min("doc").alias("keeper"))
@@ -41,7 +42,8 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_
     dropped = (keys.join(recurring, "template").where("doc > keeper")
                .groupBy("doc").agg(F.collect_list("template").alias("_templates"))
                .withColumnRenamed("doc", "_doc"))
-    joined = (docs.join(dropped, F.col(id_col).cast("long") == F.col("_doc"), "left").drop("_doc"))
+    joined = docs.join(dropped, docs[id_col].cast("long") == dropped["_doc"], "left").drop(dropped["_doc"])
+    joined = joined.toDF(*map(str, range(len(joined.columns))))  # names may repeat
     schema = docs.withColumn("n_dropped", F.lit(0).cast("long")).schema
     at = docs.columns.index(text_col)
 
