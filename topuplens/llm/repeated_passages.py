@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topuplens.llm.scratch import discard, free_shuffles, stage
 from topuplens.llm.words import chunks, whole_windows, window_hashes
-from topuplens.llm.scratch import discard, stage
 
 WINDOW_WORDS = 20
 FIRST_WORDS = 5
+PASSES = 4  # shares of the parts, by hash, that are shuffled one after the other to save disk
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
@@ -34,30 +36,41 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, id_col:
     window is reached. Neighbouring windows mostly share their smallest part, so short
     levels take few rows, and full-length windows are only compared where needed.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       F.hash(text_col).alias("version"))
     length, spans = min(FIRST_WORDS, window), None
     while True:
-        source = docs.withColumn("spans", F.lit(None).cast("array<int>")) if spans is None else docs.join(spans, "doc_id")
-        parts = source.where("doc_id is not null").mapInArrow(
+        source = (docs.withColumn("spans", F.lit(None).cast("array<int>")) if spans is None
+                  else docs.join(spans, ["doc_id", "version"]))
+        parts = stage(source.where("doc_id is not null").mapInArrow(
             lambda batches, length=length: _smallest_parts(batches, length, window),
-            "part long, doc_id long, low int, high int")
-        parts = stage(parts, "passage-parts")
-        place = F.col("doc_id").cast("decimal(19,0)") * 2**31 + F.col("low")  # fixed width, so it is hashed, not sorted
-        counts = [F.count("*").alias("n"), *([F.min(place).alias("first")] if length == window else [])]
-        repeated = parts.groupBy("part").agg(*counts).where("n > 1").drop("n")
-        found = parts.join(repeated, "part")
-        if length == window:
-            found = found.where(place != F.col("first"))
-        spans = stage(found.groupBy("doc_id").agg(
+            "part long, doc_id long, version int, low int, high int, again boolean"), "passage-parts")
+        source, known = None, spans
+        repeated = [_repeated_parts(parts.where(F.pmod("part", F.lit(PASSES)) == k), length == window)
+                    for k in range(PASSES)]
+        discard(parts, *([known] if known else []))
+        spans = stage(reduce(DataFrame.unionByName, repeated).groupBy("doc_id", "version").agg(
             F.flatten(F.collect_list(F.array("low", "high"))).alias("spans")), "passage-spans")
-        discard(parts)
+        discard(*repeated)
         if length == window or spans.isEmpty():
             break
         length = min(2 * length, window)
-    return docs.join(spans, "doc_id", "left").mapInArrow(
+    return docs.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans").mapInArrow(
         lambda batches: _without(batches, window), "doc_id long, text string, n_words long, n_removed long")
 
 
+def _repeated_parts(parts: DataFrame, full: bool) -> DataFrame:
+    """Places of parts that occur elsewhere; of ``full`` windows, only those that also start earlier."""
+    repeated = parts.groupBy("part").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    found = parts.join(repeated, "part")
+    if full:
+        found = found.where("again or doc_id > first")
+    places = stage(found.select("doc_id", "version", "low", "high"), "passage-places")
+    del repeated, found  # so that their shuffle files can go before the next pass
+    free_shuffles(parts.sparkSession)
+    return places
+
+
 def _marked(spans: pa.Scalar, n: int) -> np.ndarray:
     """Flags of ``n`` windows from a flat list of starts and ends."""
     steps = np.zeros(n + 1, dtype=np.int64)
@@ -70,7 +83,7 @@ def _marked(spans: pa.Scalar, n: int) -> np.ndarray:
 def _smallest_parts(batches: Iterator[pa.RecordBatch], length: int, window: int) -> Iterator[pa.RecordBatch]:
     """For the windows still in question, runs that share their smallest part of ``length`` words."""
     for batch in batches:
-        ids, spans = batch.column("doc_id").to_numpy(), batch.column("spans")
+        ids, versions, spans = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy(), batch.column("spans")
         for words in chunks(batch.column("text")):
             smallest = window_hashes(words.hashes, length)
             place = np.arange(len(smallest))
@@ -96,11 +109,15 @@ def _smallest_parts(batches: Iterator[pa.RecordBatch], length: int, window: int)
             new[1:] = (place[at[1:]] != place[at[:-1]]) | (at[1:] != at[:-1] + 1)
             low = np.flatnonzero(new)
             high = np.append(low[1:], len(at)) - 1
+            keys, begin, owner = keys[low], at[low], owner[low]
+            again = np.zeros(len(low), dtype=bool)  # the part stands further up in the same document
+            order = np.lexsort((keys, owner))
+            again[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[low].view(np.int64)), pa.array(ids[words.rows][owner[low]]),
-                 pa.array((at[low] - first[owner[low]]).astype(np.int32)),
-                 pa.array((at[high[:len(low)]] + 1 - first[owner[low]]).astype(np.int32))],
-                names=["part", "doc_id", "low", "high"])
+                [pa.array(keys.view(np.int64)), pa.array(ids[words.rows][owner]), pa.array(versions[words.rows][owner]),
+                 pa.array((begin - first[owner]).astype(np.int32)),
+                 pa.array((at[high[:len(low)]] + 1 - first[owner]).astype(np.int32)), pa.array(again)],
+                names=["part", "doc_id", "version", "low", "high", "again"])
 
 
 def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

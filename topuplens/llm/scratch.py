@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from topuplens.session import fresh_work_dir
 
@@ -17,15 +17,21 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def discard(table: DataFrame) -> None:
-    """Delete a table written by ``stage`` once nothing reads it any more; leave any other alone.
+def discard(*tables: DataFrame) -> None:
+    """Delete tables written by ``stage`` once nothing reads them any more; leave any other alone."""
+    for table in tables:
+        jvm, context = table.sparkSession.sparkContext._jvm, table.sparkSession.sparkContext._jsc
+        for name in {file.split("/")[-2] for file in table.inputFiles()}:
+            if name in _written:
+                path = jvm.org.apache.hadoop.fs.Path(_written.pop(name))
+                path.getFileSystem(context.hadoopConfiguration()).delete(path, True)
+    free_shuffles(tables[0].sparkSession)
 
-    Shuffle files of finished jobs go too: Spark removes them when the driver's JVM
-    notices that they are unreachable, which a collection brings about.
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let shuffle files of finished jobs go.
+
+    Spark removes them when the driver's JVM notices that they are unreachable, which a
+    collection brings about.
     """
-    jvm, context = table.sparkSession.sparkContext._jvm, table.sparkSession.sparkContext._jsc
-    for name in {file.split("/")[-2] for file in table.inputFiles()}:
-        if name in _written:
-            path = jvm.org.apache.hadoop.fs.Path(_written.pop(name))
-            path.getFileSystem(context.hadoopConfiguration()).delete(path, True)
-    jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
