@@ -17,6 +17,7 @@ SHINGLE_WORDS = 5
 #: 20 bands of 4 coordinates miss a pair at similarity 0.85 with probability 4e-7, at 0.8 with 3e-5.
 BANDS, BAND_ROWS = 20, 4
 BLOCK_COST, ROW_COST = 200_000, 200  # shingles in a block on average; each text counts as some more
+BITMAP_WORDS = 2**18  # of 64 bits each
 COLUMNS = 4096  # shingles whose owners are compared at once
 
 
@@ -111,7 +112,7 @@ def _bucket_members(signed: DataFrame, sets: DataFrame) -> DataFrame:
 def _verified_links(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """Links between representatives, complete up to their classes."""
     wanted = members.select(F.col("rep").alias("doc_id")).distinct()
-    texts = stage(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "minhash-texts")
+    texts = stage(_possibly(docs, wanted).join(wanted, "doc_id").dropDuplicates(["doc_id"]), "minhash-texts")
     pivots = members.groupBy("key").agg(F.min_by("rep", F.struct(-F.col("weight"), "rep")).alias("pivot"))
     others = stage(members.join(pivots, "key").where("rep <> pivot").drop("weight"), "minhash-others")
     discard(members)
@@ -125,6 +126,21 @@ def _verified_links(members: DataFrame, docs: DataFrame, threshold: float) -> Da
     return near.unionByName(rest)
 
 
+def _possibly(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents that may be among the ``wanted`` ids, so that few other texts are shuffled.
+
+    The ids are marked in a bitmap of fixed size, which is broadcast. The fuller it is,
+    the more other documents pass, but never does a wanted one fail.
+    """
+    def place(of: DataFrame) -> DataFrame:
+        code = F.xxhash64("doc_id")
+        return of.withColumns({"_word": F.pmod(code, F.lit(BITMAP_WORDS)), "_bit": F.shiftrightunsigned(code, 58).cast("int")})
+
+    bitmap = place(wanted).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    return (place(docs).join(F.broadcast(bitmap), "_word").where(F.getbit("_bits", "_bit") == 1)
+            .drop("_word", "_bit", "_bits"))
+
+
 def _block_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Links between members of a bucket that are not yet in one class.
 
