@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topuplens.llm.words import chunks, mix, window_hashes
+from topuplens.llm.scratch import discard, stage
+from topuplens.llm.words import chunks, mix, shingle_sets, window_hashes
 
 SHINGLE_WORDS = 5
 RADIUS = 20               # differing bits of 64 up to which a window is compared exactly
 PASS_BYTES = 8_000_000    # benchmark text that one pass over the documents holds in memory
 WINDOW_STEP = 2048        # windows fingerprinted at a time
+COMMON_BITS = 20          # of a shingle's hash, by which the table of common shingles is addressed
 
 
 class BenchmarkIndex:
-    """Shingles, fingerprints and Hamming blocks of the items of one pass."""
+    """Shingles, fingerprints and Hamming blocks of the items of one pass.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    ``spread`` says how many items of the whole benchmark hold a shingle, for those of
+    these items that several hold. ``common`` says so for all shingles of the benchmark,
+    by the first bits of their hash.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], spread: dict[int, int], common: np.ndarray):
         self.ids, self.sizes, self.bags, grams = [], [], [], []
         for words in chunks(pa.array([text for _, text in items], pa.string()), lower=True):
             for k in range(len(words.first) - 1):
@@ -30,10 +37,10 @@ class BenchmarkIndex:
                     self.ids.append(items[words.rows.start + k][0])
                     self.sizes.append(len(hashes))
                     grams.append(window_hashes(hashes, min(SHINGLE_WORDS, len(hashes))))
-        spread = Counter(g for own in grams for g in np.unique(own).tolist())
         # A shingle that many items share, such as a common instruction, tells little about any.
-        self.shingles = np.array(sorted(spread), dtype=np.uint64)
-        self.weights = np.array([1 / spread[g] for g in self.shingles.tolist()])
+        self.shingles = np.unique(np.concatenate([*grams, np.empty(0, dtype=np.uint64)]))
+        self.weights = np.array([1 / spread.get(g, 1) for g in self.shingles.tolist()])
+        self.common = common
         self.bags = [Counter(own.tolist()) for own in grams]
         self.sizes = np.array(self.sizes, dtype=np.int64)
         self.sizes_with: dict[int, set[int]] = {}  # of items that contain a shingle
@@ -42,8 +49,8 @@ class BenchmarkIndex:
                 self.sizes_with.setdefault(shingle, set()).add(size)
         # Weighted fingerprints find items by their own wording though a common part differs. Where items share
         # their whole wording, a changed word would outweigh it; fingerprints of equal weights find these.
-        self.marks = [np.array([fingerprints(own, weigh(own), len(own))[0] for own in grams], dtype=np.uint64)
-                      for weigh in self.weighings()]
+        marks = [[fingerprints(own, weights, len(own))[0] for weights in self.weighings(own)] for own in grams]
+        self.marks = np.array(marks, dtype=np.uint64).reshape(-1, 2).T
         # With more blocks than bits may differ, two fingerprints in the radius agree on a whole block.
         edges = np.linspace(0, 64, RADIUS + 2).astype(int)
         self.blocks = [(np.uint64(low), np.uint64((1 << int(high - low)) - 1)) for low, high in zip(edges, edges[1:])]
@@ -56,9 +63,10 @@ class BenchmarkIndex:
                     table.setdefault((int(self.sizes[item]), int((mark >> shift) & mask)), []).append(item)
                 self.tables[-1].append(table)
 
-    def weighings(self) -> list[Callable[[np.ndarray], np.ndarray]]:
-        """Weights under which windows and items are fingerprinted."""
-        return [self.weigh, lambda shingles: np.ones(len(shingles))]
+    def weighings(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights under which windows and items are fingerprinted, the same in every pass."""
+        held = self.common[(shingles >> np.uint64(64 - COMMON_BITS)).astype(np.int64)]
+        return 1 / np.maximum(held, 1), np.ones(len(shingles))
 
     def known(self, shingles: np.ndarray) -> np.ndarray:
         if not len(self.shingles):
@@ -66,17 +74,11 @@ class BenchmarkIndex:
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
         return self.shingles[at] == shingles
 
-    def weigh(self, shingles: np.ndarray, other: float | None = None) -> np.ndarray:
-        """Weights of shingles; one that no item has weighs ``other``, or as much as most do."""
-        at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        other = float(np.median(self.weights)) if other is None else other
-        return np.where(self.shingles[at] == shingles, self.weights[at], other)
-
     def near(self, size: int, shingles: np.ndarray, run: int, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Items of this size and those ``starts`` of windows whose fingerprint is within the radius of theirs."""
         near: dict[int, list[np.ndarray]] = {}
-        for weigh, own, tables in zip(self.weighings(), self.marks, self.tables):
-            marks = fingerprints(shingles, weigh(shingles), run)[starts]
+        for weights, own, tables in zip(self.weighings(shingles), self.marks, self.tables):
+            marks = fingerprints(shingles, weights, run)[starts]
             hits: dict[int, list[np.ndarray]] = {}
             for (shift, mask), table in zip(self.blocks, tables):
                 values = (marks >> shift) & mask
@@ -90,11 +92,12 @@ class BenchmarkIndex:
             yield item, np.unique(np.concatenate(parts))
 
     def similarity(self, item: int, shingles: np.ndarray) -> float:
-        """Weighted Jaccard similarity of two bags of shingles."""
+        """Weighted Jaccard similarity of two bags; a shingle that the item lacks weighs as its own do on average."""
         other, own = Counter(shingles.tolist()), self.bags[item]
-        keys = np.array(sorted(other.keys() | own.keys()), dtype=np.uint64)
+        keys = np.array([*own, *(other.keys() - own.keys())], dtype=np.uint64)
         a, b = (np.array([bag[k] for k in keys.tolist()], dtype=float) for bag in (own, other))
-        weights = self.weigh(keys, float(self.weigh(keys[a > 0]).mean()))
+        weights = self.weights[np.searchsorted(self.shingles, keys[:len(own)])]
+        weights = np.append(weights, np.full(len(keys) - len(own), weights.mean()))
         return float((weights * np.minimum(a, b)).sum() / (weights * np.maximum(a, b)).sum())
 
 
@@ -108,7 +111,7 @@ def fingerprints(shingles: np.ndarray, weights: np.ndarray, size: int) -> np.nda
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
-                            text_col: str = "text", item_col: str = "item_id") -> DataFrame:
+                            text_col: str = "text", item_col: str = "item_id", pass_bytes: int = PASS_BYTES) -> DataFrame:
     """List where documents repeat benchmark items, word for word or nearly.
 
     A document's windows of an item's size in words, or its whole text if that is
@@ -122,23 +125,42 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, threshold: fl
     one row for each separate passage: of overlapping matches with one item, the best,
     then the first. Null or blank texts and items match nothing. A null document id is
     reported as null; repeated rows are reported each. A large benchmark is worked
-    through in several passes, so that no task holds more than a fixed share of it.
+    through in passes of about ``pass_bytes`` of text, so that no task holds more than
+    that. Weights come from the whole benchmark, so the passes don't change the result.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col("text").alias("item")).dropna()
     total = items.agg(F.sum(F.octet_length("item"))).first()[0] or 0
-    passes = -(-total // PASS_BYTES) or 1
+    passes = -(-total // pass_bytes) or 1
+    shared = stage(_shingles(items).groupBy("shingle").agg(F.count("*").cast("int").alias("n")).where("n > 1"),
+                   "benchmark-shingles")
+    common = np.zeros(2**COMMON_BITS, dtype=np.int32)
+    places = shared.groupBy(F.shiftrightunsigned("shingle", 64 - COMMON_BITS).alias("place")).agg(F.max("n").alias("n")).toArrow()
+    common[places.column("place").to_numpy()] = places.column("n").to_numpy()
     found = None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(passes)) == k)
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in part.collect()]))
+        own = _shingles(part).distinct().join(shared, "shingle").toArrow()
+        spread = dict(zip(own.column("shingle").to_numpy().view(np.uint64).tolist(), own.column("n").to_pylist()))
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in part.collect()], spread, common))
         rows = docs.mapInArrow(
             lambda batches, index=index: _passages(batches, index.value, threshold),
             "doc_id long, item_id long, first_word long, n_words long, similarity double")
         found = rows if found is None else found.unionByName(rows)
+    discard(shared)
     return found
 
 
+def _shingles(items: DataFrame) -> DataFrame:
+    """The distinct shingles of each item."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in chunks(batch.column("item"), lower=True):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(words, SHINGLE_WORDS)[0].view(np.int64))], names=["shingle"])
+
+    return items.select("item").mapInArrow(read, "shingle long")
+
+
 def _passages(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex, threshold: float) -> Iterator[pa.RecordBatch]:
     short = sorted({int(n) for n in index.sizes if n < SHINGLE_WORDS})
     for batch in batches:

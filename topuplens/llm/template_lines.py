@@ -13,7 +13,9 @@ from topuplens.llm.words import Words, chunks, mix
 
 LEADING = 2     # tokens after the token count on the path to a leaf
 FIELDS = 4      # the tokens below a leaf form this many fields, of which one may vary
-SHORTEST = 4    # shorter lines have no variable field
+FIELD_WORDS = 4  # a longer field is text of its own, not a variable
+FIXED_WORDS = 7  # words that must stay the same around a field that varies
+NUMBERED = 3    # the same around numbers, which must also be fewer than the words
 MIN_DOCUMENTS = 5
 
 _VARIABLE = np.uint64(0x5851F42D4C957F2D)  # stands for any token with a digit
@@ -24,15 +26,17 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, id_
     """Drop lines whose template occurs in ``min_documents`` or more documents.
 
     Lines are parsed by a tree of fixed depth: token count, then the leading tokens,
-    then the rest in four fields. Tokens with a digit are variables, and so is one
-    whole field if enough documents agree on everything else, which covers names and
-    other wordy variables. The document with the smallest id keeps its line, so each
-    text survives once.
+    then the rest in four fields. A template is a line whose numbers (tokens with a
+    digit) may vary, if it has at least three words and more words than numbers. One
+    field of up to four tokens may vary too, such as a name, if seven or more words around
+    it are the same. Any other line is only a template of itself, so short sentences that
+    begin alike are never taken for one. The document with the smallest id keeps its
+    line, so each template survives once.
 
     Returns all rows and columns of ``docs`` with the text rewritten, plus
-    ``n_dropped``, which replaces a column of that name. Lines without words, null texts and rows with a null id stay as
-    they are; a text that loses every line becomes empty; rows that share an id count
-    as documents but never lose a line to each other.
+    ``n_dropped``, which replaces a column of that name. Lines without words, null texts
+    and rows with a null id stay as they are; a text that loses every line becomes empty;
+    rows that share an id count as documents but never lose a line to each other.
     """
     docs = docs.drop("n_dropped")
     keys = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
@@ -85,7 +89,11 @@ def _templates(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     line_of = np.repeat(np.arange(len(lines)), n)
     place = np.arange(len(words.starts)) - first[line_of]
     digits = np.append(0, np.cumsum((words.data >= 48) & (words.data <= 57)))
-    tokens = np.where(digits[words.ends] > digits[words.starts], _VARIABLE, words.hashes)
+    number = digits[words.ends] > digits[words.starts]
+    wordy = np.append(0, np.cumsum(~number))
+    n_words = wordy[first[1:]] - wordy[first[:-1]]
+    numbered = (n_words >= NUMBERED) & (2 * n_words > n)
+    tokens = np.where(number & numbered[line_of], _VARIABLE, words.hashes)
     codes = np.append(np.uint64(0), np.cumsum(mix(tokens ^ mix(place.astype(np.uint64) + np.uint64(1))), dtype=np.uint64))
     total = codes[first[1:]] - codes[first[:-1]] + mix(n.astype(np.uint64))
     rest = np.maximum(n - LEADING, 0)
@@ -94,7 +102,8 @@ def _templates(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for field in range(FIELDS):
         low = first[:-1] + np.minimum(n, LEADING) + rest * field // FIELDS
         high = first[:-1] + np.minimum(n, LEADING) + rest * (field + 1) // FIELDS
-        varies = (n >= SHORTEST) & (high > low)
+        fixed = n_words - (wordy[high] - wordy[low])
+        varies = (fixed >= FIXED_WORDS) & (high > low) & (high - low <= FIELD_WORDS)
         out[:, field + 1] = np.where(varies, mix(total - (codes[high] - codes[low]) + np.uint64(field + 1)), 0)
     return out, owner, bounds
 
