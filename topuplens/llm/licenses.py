@@ -35,8 +35,9 @@ def _gnu(name: str, version: str) -> tuple[list[str], list[str]]:
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                   "except in compliance with the License."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
+                   "except in compliance with the License.",
+                   "Apache License 2.0", "Apache License Version 2.0, January 2004"],
+    "MIT": ["MIT License", "Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", BSD_TERMS],
@@ -55,11 +56,15 @@ for _id, _name, _version in [
         ("LGPL-2.0", "Library General Public License", "2"), ("LGPL-2.1", "Lesser General Public License", "2.1"),
         ("LGPL-3.0", "Lesser General Public License", "3"), ("AGPL-3.0", "Affero General Public License", "3")]:
     NOTICES[f"{_id}-only"], NOTICES[f"{_id}-or-later"] = _gnu(_name, _version)
+for _id, _texts in NOTICES.items():
+    _texts.append(f"SPDX-License-Identifier: {_id}")
 #: Words of which every notice has one; only the text around them is searched.
 CANDIDATE = r"(?i)licen[sc]e|permi(ssion|tted)|public\W+domain"
 DIFFERENCES = 0.1  # share of a notice's words that may be missing
 ADDED = 0.1        # what an added word counts against a missing one
-LEVEL = 3
+LEVEL = 6
+FEWEST_WORDS = 12   # on either side of a licensing word; fewer hardly compress
+LONGEST_WORD = 40  # characters of a word that are compressed
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None, id_col: str = "doc_id",
@@ -67,13 +72,15 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
     """List the license notices in documents.
 
     The words around every word of licensing, far enough to hold the longest notice on
-    either side, form a block, however the text is broken into lines. A notice is
-    confirmed if the block holds its words in order. A few may be missing and others
-    added, but names and versions (words with a digit or a capital after the first) must
-    all be there with nothing put in before them, and no number may be added. Blocks are
-    compressed alone and with each confirmed notice as a raw dictionary; where notices
-    overlap, the one that saves most is reported. BSD terms are of the license of three
-    clauses if the clause on names follows, else of that of two.
+    either side, form a block, however the text is broken into lines. Blocks are short,
+    cut to the length of a notice, so that it shows: each is compressed alone and with each notice
+    as a raw dictionary, and only notices that make it smaller are looked for.
+
+    A notice is confirmed if the block holds its words in order. A few may be missing and
+    others added, but names and versions (words with a digit or a capital after the first)
+    must all be there with nothing put in before them, and no number may be added. Where
+    confirmed notices overlap, the one that saves most is reported. BSD terms are of the
+    license of three clauses if the clause on names follows, else of that of two.
 
     Returns ``doc_id``, ``license``, ``line`` (from 0, where the notice begins),
     ``saved_bytes`` and ``missing`` (words), one row per notice found. Null and blank
@@ -95,7 +102,7 @@ class Notice:
         self.low = [w.lower() for w in self.words]
         self.telling = [k > 0 and bool(re.search(r"\d|[A-Z]", w)) for k, w in enumerate(self.words)]
         self.primed = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+            " ".join(self.low).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
     def find(self, words: list[str], low: int, high: int) -> Iterator[tuple[int, int, list[str]]]:
         """Separate places of the notice in ``words[low:high]``: start, end and missing words."""
@@ -157,14 +164,18 @@ def _text_notices(text: str, notices: list[Notice],
     words = [text[a:b].lower() for a, b in spans]
     found = []
     for low, high, hits in _blocks(text, spans, 2 * max(len(n.low) for n in notices)):
-        data = text[spans[low][0]:spans[high - 1][1]].encode()
-        alone = len(plain.compress(data))
+        sizes: dict[int, tuple[bytes, int]] = {}  # by length of the notice, the words that can hold it and their compressed size
         for k, notice in enumerate(notices):
-            # Others may be cut off by the block's edge; the block around their own words has them whole.
-            places = [p for p in notice.find(words, low, high) if any(p[0] <= hit < p[1] for hit in hits)]
-            if places:
-                saved = alone - len(notice.primed.compress(data))
-                found += [(-saved, len(missing), start, end, k, missing) for start, end, missing in places]
+            n = max(2 * len(notice.low), FEWEST_WORDS)
+            if n not in sizes:
+                data = " ".join(word[:LONGEST_WORD] for word in words[max(low, hits[0] - n):min(high, hits[-1] + n + 1)]).encode()
+                sizes[n] = data, len(plain.compress(data))
+            data, alone = sizes[n]
+            saved = alone - len(notice.primed.compress(data))
+            if saved > 0:
+                # Others may be cut off by the block's edge; the block around their own words has them whole.
+                found += [(-saved, len(missing), start, end, k, missing) for start, end, missing in notice.find(words, low, high)
+                          if any(start <= hit < end for hit in hits)]
     taken, best = bytearray(len(words)), []
     for negative, _, start, end, k, missing in sorted(found):
         if not any(taken[start:end]):
@@ -188,7 +199,7 @@ def _blocks(text: str, spans: list[tuple[int, int]], reach: int) -> Iterator[tup
     hits = sorted({bisect.bisect_right(ends, m.start()) for m in re.finditer(CANDIDATE, text)})
     at = 0
     while at < len(hits):
-        own = hits[at:bisect.bisect_right(hits, hits[at] + reach)]
+        own = hits[at:bisect.bisect_right(hits, hits[at] + reach // 2)]
         yield max(0, own[0] - reach), min(len(spans), own[-1] + reach + 1), own
         at += len(own)
 
