@@ -64,6 +64,7 @@ DIFFERENCES = 0.1  # share of a notice's words that may be missing
 ADDED = 0.1        # what an added word counts against a missing one
 LEVEL = 6
 FEWEST_WORDS = 12   # on either side of a licensing word; fewer hardly compress
+BLANKS = " " * 64    # before each block, since zstandard stores a short one as it is if nothing in it shrinks
 LONGEST_WORD = 40  # characters of a word that are compressed
 
 
@@ -168,7 +169,7 @@ def _text_notices(text: str, notices: list[Notice],
         for k, notice in enumerate(notices):
             n = max(2 * len(notice.low), FEWEST_WORDS)
             if n not in sizes:
-                data = " ".join(word[:LONGEST_WORD] for word in words[max(low, hits[0] - n):min(high, hits[-1] + n + 1)]).encode()
+                data = (BLANKS + " ".join(word[:LONGEST_WORD] for word in words[max(low, hits[0] - n):min(high, hits[-1] + n + 1)])).encode()
                 sizes[n] = data, len(plain.compress(data))
             data, alone = sizes[n]
             saved = alone - len(notice.primed.compress(data))
