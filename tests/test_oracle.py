@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from topuplens.operators import counters, dimensions, facts, incidents, kpis, offsets, records, reports
+from topuplens.operators import backlog, counters, dimensions, facts, incidents, kpis, offsets, records, reports
+from topuplens.plans import repair, settlement
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -65,6 +66,9 @@ CASES = [
     ("landing_gaps", offsets.landing_gaps, offsets.LANDING_GAPS_SQL),
     ("counter_drift", counters.counter_drift, counters.COUNTER_DRIFT_SQL),
     ("failure_incidents", incidents.failure_incidents, incidents.FAILURE_INCIDENTS_SQL),
+    ("orders_in_flight", backlog.orders_in_flight, backlog.ORDERS_IN_FLIGHT_SQL),
+    ("topup_settlement", settlement.topup_settlement, settlement.TOPUP_SETTLEMENT_SQL),
+    ("counter_repair", repair.counter_repair, repair.COUNTER_REPAIR_SQL),
 ]
 
 
