@@ -6,7 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.fixtures import LOG_DDL, golden_dim
+from tests.test_streaming import _msg
 from topuplens.operators import models
+from topuplens.sources.tables import table_path
 
 
 def test_forecast_beats_a_flat_rate_on_the_held_out_day(spark, sf001):
@@ -39,6 +42,16 @@ def test_forecast_covers_every_hour_of_every_province(spark):
     assert a5["forecast_rate"] < 0.7 and a5["forecast_day"] == "20260303"
 
 
+def test_an_order_dated_far_ahead_does_not_move_the_forecast(spark, scratch):
+    arrival = dt.datetime(2026, 3, 2, 12)
+    rows = [("t", 0, 0, arrival, None, _msg("20260302110000000", "20260302110001000")),
+            ("t", 0, 1, arrival, None, _msg("20990101110000000", "20990101110001000", code="999"))]  # made up
+    spark.createDataFrame(rows, LOG_DDL).write.parquet(table_path(scratch, "recharge_log"))
+    golden_dim(spark).write.parquet(table_path(scratch, "province_dim"))
+    got = models.success_rate_forecast(spark, scratch)
+    assert [tuple(r) for r in got.select("forecast_day", "province").distinct().collect()] == [("20260303", "Southport")]
+
+
 def test_spike_scorer_flags_an_injected_failure_burst(spark):
     # Made-up minute series: ten steady days, then one minute where most orders fail.
     rows = []

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topuplens.functions.times import arrival_day
 from topuplens.operators.dimensions import province_dim_table
 from topuplens.operators.facts import facts_query
 from topuplens.operators.reports import hour_grid, minute_grid, named_totals
 from topuplens.session import materialize
+from topuplens.sources.tables import read_log
 
 # Success-rate forecast: weight of a day halves every HALF_LIFE_DAYS days of age,
 # and each (province, hour) rate is shrunk toward its province's rate with the
@@ -71,7 +73,10 @@ def province_hour_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def success_rate_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_success_rates(materialize(province_hour_totals(spark, root), "forecast-input"))
+    """Forecast for the day after the last one; orders dated after the latest arrival are left out."""
+    latest = read_log(spark, root, ["kafka_ts"], spread=False).agg(arrival_day(F.max("kafka_ts"))).first()[0]
+    history = province_hour_totals(spark, root).where(F.col("day") <= latest)
+    return forecast_success_rates(materialize(history, "forecast-input"))
 
 
 def minute_features(facts: DataFrame, pseudo_orders: float = SHARE_PSEUDO_ORDERS) -> DataFrame:

@@ -171,7 +171,7 @@ def unknown_province_codes(spark: SparkSession, root: str) -> DataFrame:
     per_code = facts.groupBy("day", "province_code").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"), F.sum("succ").cast("bigint").alias("succ"))
     known = province_dim_table(spark, root).select("province_code")
-    return per_code.join(F.broadcast(known), "province_code", "left_anti") \
+    return per_code.join(shareable(known), "province_code", "left_anti") \
         .select("day", "province_code", "orders", "succ")
 
 
