@@ -59,6 +59,14 @@ def test_short_words_meet_too(spark):
     assert found == Counter((a, b) for a in counts for b in counts if near(a, b))
 
 
+def test_words_are_never_broadcast(spark):
+    words = spark.createDataFrame([("letter", 9), ("leter", 3)], "word string, n long")
+    for found in (near_words(words), spelling_variants(words)):
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_word_counts(make, odd_texts):
     texts = [*odd_texts, "Élan élan ÉLAN straße naïve-Naïve NAÏVE x9yello Yello yellow's yello", "ab cd"]
     counts = Counter()

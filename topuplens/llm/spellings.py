@@ -4,6 +4,9 @@ Two words that differ by one letter have letter multisets that, as binary vector
 two places at most. The letters are dealt into three parts, so one part of the multiset is
 the same in both words, and so is half of the word. Words meet by an equi-join on these
 signatures, which misses no near pair; their distance is then checked.
+
+A word has a dozen signatures, which Spark's size estimates don't see: it would send them
+all to the driver as a broadcast. So tables of words always meet by sort and merge.
 """
 
 from __future__ import annotations
@@ -56,7 +59,7 @@ def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``word``, ``near`` that differ by one inserted, deleted or replaced letter, in both directions."""
     signed = words.select("word", "n", F.explode(F.array_distinct(_signatures(F.col("word")))).alias("key"))
     other = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), "key")
-    pairs = signed.join(other, "key").where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
+    pairs = signed.join(other.hint("merge"), "key").where((F.col("word") < F.col("near")) & (F.levenshtein("word", "near", 1) == 1))
     pairs = pairs.select("word", "n", "near", "near_n").distinct()
     both = F.array(F.struct("word", "n", "near", "near_n"),
                    F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))
@@ -75,19 +78,19 @@ def spelling_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     words = stage(words.select("word", F.col("n").cast("long").alias("n")).where("word is not null"), "spellings-words")
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), F.col("near").alias("form"))).alias("best"))
-    found = words.join(best, "word", "left").withColumn("is_form", -F.col("best.less") >= ratio * F.col("n"))
+    found = words.join(best.hint("merge"), "word", "left").withColumn("is_form", -F.col("best.less") >= ratio * F.col("n"))
     found = stage(found.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
                                F.when(F.col("is_form"), F.col("best.form")).alias("form"),
                                F.when(F.col("is_form"), -F.col("best.less")).alias("form_n")), "spellings-forms")
     roots = _last_forms(found.where("form is not null").select("word", F.col("form").alias("root")))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def _last_forms(links: DataFrame) -> DataFrame:
     """Follow the links to their ends; each pass doubles the steps, and numbers grow with each step."""
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        longer = stage(links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
+        longer = stage(links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")),
                        "spellings-roots")
         links = longer.select("word", "root")
         if longer.where("moved").isEmpty():
