@@ -13,10 +13,10 @@ from topuplens.operators.kpis import all_kpis, daily_kpis
 from topuplens.sources.bus import read_landed_files
 from topuplens.streaming import jobs
 from topuplens.streaming.kpi_stream import (
-    KpiBatchWriter, batch_input_sizes, committed_rejects, roll_up, running_totals, start_kpi_stream,
+    KpiBatchWriter, batch_input_sizes, committed_rejects, roll_up, running_totals, start_kpi_stream, start_stream,
 )
 from topuplens.streaming.store import BatchStore
-from topuplens.streaming.windows import latest_rows, tumbling_windows
+from topuplens.streaming.windows import latest_rows, start_hourly_with_watermark, tumbling_windows
 from tests.fixtures import GOOD, LOG_DDL
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -238,10 +238,32 @@ def test_uneven_backlogs_lose_no_record(spark, scratch, tmp_path):
 
 
 def test_watermark_frees_state_and_reports_drops(spark, landed, scratch):
-    from topuplens.streaming.windows import start_hourly_with_watermark
     folder, _ = landed
     query = jobs.run_to_end(start_hourly_with_watermark(_stream(spark, folder), f"{scratch}/out",
                                                         available_now=True))
     ops = [op for p in query.recentProgress for op in p["stateOperators"]]
     assert sum(op.get("numRowsDroppedByWatermark", 0) for op in ops) > 0
     assert sum(op.get("numRowsRemoved", 0) for op in ops) > 0
+
+
+def test_small_batches_take_few_tasks(spark, landed, scratch):
+    folder, _ = landed
+    names = ("spark.sql.shuffle.partitions", "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+    before, parts = [spark.conf.get(name) for name in names], []
+
+    def count_tasks(batch, batch_id):
+        cached = batch.distinct().persist()
+        cached.count()
+        parts.append(cached.rdd.getNumPartitions())
+        cached.unpersist()
+
+    jobs.run_to_end(start_stream(_stream(spark, folder, files=3), BatchStore(f"{scratch}/out"), count_tasks, available_now=True))
+    assert parts == [1, 1]
+    assert [spark.conf.get(name) for name in names] == before
+
+
+def test_state_has_no_more_parts_than_cores(spark, landed, scratch):
+    folder, _ = landed
+    query = jobs.run_to_end(start_hourly_with_watermark(_stream(spark, folder, files=6), f"{scratch}/out", available_now=True))
+    parts = {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]}
+    assert parts == {spark.sparkContext.defaultParallelism}
