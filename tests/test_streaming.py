@@ -267,3 +267,18 @@ def test_state_has_no_more_parts_than_cores(spark, landed, scratch):
     query = jobs.run_to_end(start_hourly_with_watermark(_stream(spark, folder, files=6), f"{scratch}/out", available_now=True))
     parts = {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]}
     assert parts == {spark.sparkContext.defaultParallelism}
+
+
+def test_offsets_read_are_stored_as_ranges(spark, scratch):
+    """Copies landed later are left out, also when a batch runs again; records without an offset stay."""
+    store, at = BatchStore(f"{scratch}/out"), dt.datetime(2026, 3, 2)
+
+    def first(batch_id, offsets):
+        rows = spark.createDataFrame([("a", 0, k, at, None, "x") for k in offsets], LOG_DDL)
+        return sorted(str(r.kafka_offset) for r in store.first_landings(rows, batch_id).collect())
+
+    assert first(0, [*range(500), 7]) == sorted(map(str, range(500)))
+    for _ in range(2):
+        assert first(1, [3, 499, 500, 502, None]) == ["500", "502", "None"]
+    assert first(2, [501, 502]) == ["501"]
+    assert [(r.low, r.high) for r in spark.read.parquet(store.path("_landed/slot=0")).collect()] == [(0, 502)]
