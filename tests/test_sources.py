@@ -6,7 +6,7 @@ import json
 from decimal import Decimal
 
 from topuplens.operators.counters import as_hashes
-from topuplens.sources.bus import default_cap, starting_offsets_json, subscribe, topic_list
+from topuplens.sources.bus import backlog_cap, default_cap, starting_offsets_json, subscribe, topic_list
 from tests.fixtures import LOG_DDL, ts
 
 
@@ -25,6 +25,12 @@ def test_starting_offsets_json_lists_every_partition(spark):
     assert default_cap(4) == 8000 and default_cap(0) == 2000
 
 
+def test_large_backlogs_are_read_in_larger_batches():
+    assert backlog_cap(12_500, 2, 8) == default_cap(2)
+    assert backlog_cap(1_600_000, 4, 8) == 100_000
+    assert backlog_cap(10**9, 4, 8) == 800_000  # what eight cores may hold
+
+
 def test_hashes_in_map_form(spark):
     rows = [("A-1", "total", Decimal("5.00")), ("A-1", "succ", Decimal("4.00")), ("B-1", "T00", Decimal("1.00"))]
     counters = spark.createDataFrame(rows, "key STRING, field STRING, value DECIMAL(38,2)")
