@@ -46,9 +46,14 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with the text they decode to."""
+    """Token ids of each document, with the text they decode to.
+
+    The ids are stored in between: encoding and decoding in one pass would take two Python
+    processes per core, each with its own tables of tokens and words.
+    """
     ranks = byte_pairs.read_ranks()
-    coded = byte_pairs.decode(byte_pairs.encode(docs.select("doc_id", "text"), ranks).drop("text"), ranks)
+    ids = materialize(byte_pairs.encode(docs.select("doc_id", "text"), ranks).drop("text"), "corpus-token-ids")
+    coded = byte_pairs.decode(ids, ranks)
     return coded.select("doc_id", "tokens", F.size("tokens").alias("n_tokens"),
                         F.decode("decoded", "UTF-8").alias("text"))
 

@@ -18,7 +18,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 20, 4
 BLOCK_COST, ROW_COST = 200_000, 200  # shingles in a block on average; each text counts as some more
 BITMAP_WORDS = 2**18  # of 64 bits each
-COLUMNS = 4096  # shingles whose owners are compared at once
+COLUMNS = 1024  # shingles whose owners are compared at once
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
