@@ -101,3 +101,11 @@ def test_decode_matches_key_names_exactly(spark):
     got = _one(spark, values, "v STRING", decode_payload("v").alias("d"))
     assert [d["serviceName"] for d in got] == [None, "z"]
     assert [d["corrupt"] for d in got] == [False, False]
+
+
+def test_only_texts_with_a_bare_number_are_rewritten(spark, capsys):
+    values = ['{"chargefee":"5"}', '{"chargefee" :\t-5.10}', '{"chargefee":\n7}', None]
+    df = spark.createDataFrame([(v,) for v in values], "v STRING").select(decode_payload("v").alias("d"))
+    assert [r.d["chargefee"] for r in df.collect()] == ["5", "-5.10", "7", None]
+    df.explain(True)
+    assert "CASE WHEN RLIKE(v" in capsys.readouterr().out
