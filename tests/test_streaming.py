@@ -13,7 +13,7 @@ from topuplens.operators.kpis import all_kpis, daily_kpis
 from topuplens.sources.bus import read_landed_files
 from topuplens.streaming import jobs
 from topuplens.streaming.kpi_stream import (
-    KpiBatchWriter, batch_input_sizes, committed_rejects, roll_up, running_totals, start_kpi_stream, start_stream,
+    KpiBatchWriter, batch_input_sizes, committed_rejects, narrow_records, roll_up, running_totals, start_kpi_stream, start_stream,
 )
 from topuplens.streaming.store import BatchStore
 from topuplens.streaming.windows import latest_rows, start_hourly_with_watermark, tumbling_windows
@@ -282,3 +282,35 @@ def test_offsets_read_are_stored_as_ranges(spark, scratch):
         assert first(1, [3, 499, 500, 502, None]) == ["500", "502", "None"]
     assert first(2, [501, 502]) == ["501"]
     assert [(r.low, r.high) for r in spark.read.parquet(store.path("_landed/slot=0")).collect()] == [(0, 502)]
+
+
+def test_only_texts_of_rejects_are_kept_while_copies_are_sought(spark, landed, scratch):
+    folder, log = landed
+    texts = []
+
+    class Watched(BatchStore):
+        def new_landings(self, batch, batch_id):
+            texts.extend(row.value for row in batch.where("value IS NOT NULL").collect())
+            return super().new_landings(batch, batch_id)
+
+    jobs.kpi_totals(spark, _stream(spark, folder, files=6), f"{scratch}/out", writer=KpiBatchWriter(Watched(f"{scratch}/out")))
+    assert texts == ["{bad"] * log.filter(F.col("value") == "{bad").count()
+
+
+def test_records_with_other_texts_are_no_copies(spark):
+    """Without an offset, only the text tells two records of one instant apart."""
+    at, good = dt.datetime(2026, 3, 2), _msg("20260302100000000", "20260302100000500")
+    rows = [("a", 0, None, at, None, text) for text in (good, good, good.replace("{", "{ ", 1))]
+    assert narrow_records(spark.createDataFrame(rows, LOG_DDL)).distinct().count() == 2
+
+
+def test_a_small_file_is_read_by_several_tasks(spark, scratch, tmp_path):
+    folder, parts = str(tmp_path / "packed"), []
+    # Made-up texts that do not pack, so that the file takes over 3 MB.
+    rows = spark.range(40_000).select(
+        F.lit("a").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        F.lit(dt.datetime(2026, 3, 2)).alias("kafka_ts"), F.lit(None).cast("string").alias("msg_key"), F.sha2(F.col("id").cast("string"), 512).alias("value"))
+    rows.coalesce(1).write.parquet(folder)
+    jobs.run_to_end(start_stream(_stream(spark, folder), BatchStore(f"{scratch}/out"),
+                                 lambda batch, _: parts.append(batch.rdd.getNumPartitions()), available_now=True))
+    assert parts[0] > 1
